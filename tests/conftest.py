@@ -11,7 +11,8 @@ from tripstar.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="tripstar-tests", shuffle_partitions=8)
+    session = build_session("local[4]", app_name="tripstar-tests", shuffle_partitions=8,
+                            extra={"spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

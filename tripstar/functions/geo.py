@@ -11,24 +11,6 @@ EARTH_RADIUS_MILES = 3959.0
 # The standard geohash base-32 alphabet, in symbol order 0..31.
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 
-# Bit masks that spread a 32-bit integer onto the even bit positions of a
-# 64-bit integer (and back): the usual Morton-code constants.
-_SPREAD_STEPS = (
-    (16, 0x0000FFFF0000FFFF),
-    (8, 0x00FF00FF00FF00FF),
-    (4, 0x0F0F0F0F0F0F0F0F),
-    (2, 0x3333333333333333),
-    (1, 0x5555555555555555),
-)
-_COMPACT_STEPS = (
-    (1, 0x3333333333333333),
-    (2, 0x0F0F0F0F0F0F0F0F),
-    (4, 0x00FF00FF00FF00FF),
-    (8, 0x0000FFFF0000FFFF),
-    (16, 0x00000000FFFFFFFF),
-)
-
-
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -61,80 +43,68 @@ def _cell_index(value: Column, offset: float, span: float, bits: int) -> Column:
     return F.least(F.greatest(raw, F.lit(0)), F.lit(cap)).cast("long")
 
 
-def _staged(df: DataFrame, name: str, steps) -> DataFrame:
-    """Apply bit steps one projection at a time.
+def _bit(v: Column, index: int) -> Column:
+    return F.shiftright(v, index).bitwiseAND(F.lit(1))
 
-    Each step reads its input twice; keeping every step in its own projection
-    stops the expression tree from doubling at each step.
-    """
-    for step in steps:
-        df = df.withColumn(name, step(F.col(name)))
-    return df
 
+def _owner(b: int, lon_bits: int, lat_bits: int) -> tuple[str, int]:
+    """Which coordinate owns interleaved bit ``b`` (0 = top) and its bit index.
 
-def _spread_steps():
-    return [
-        (lambda v, s=shift, m=mask: v.bitwiseOR(F.shiftleft(v, s)).bitwiseAND(F.lit(m)))
-        for shift, mask in _SPREAD_STEPS
-    ]
+    Bits alternate longitude, latitude, longitude, ... from the top.
+    """
+    if b % 2 == 0:
+        return "lon", lon_bits - 1 - b // 2
+    return "lat", lat_bits - 1 - b // 2
 
 
-def _compact_steps():
-    steps = [lambda v: v.bitwiseAND(F.lit(0x5555555555555555))]
-    for shift, mask in _COMPACT_STEPS:
-        steps.append(lambda v, s=shift, m=mask: v.bitwiseOR(F.shiftright(v, s)).bitwiseAND(F.lit(m)))
-    return steps
+def geohash(lat, lon, precision: int = 8) -> Column:
+    """Standard geohash of a point; NULL when either coordinate is NULL or NaN.
 
+    Each output bit reads one bit of the cell index, so the expression grows
+    linearly with the precision. A coordinate of exactly 0 is an ordinary
+    value; points outside the globe are clamped to its edge.
+    """
+    lat, lon = _col(lat), _col(lon)
+    lon_bits, lat_bits = _bit_split(precision)
+    cells = {"lon": _cell_index(lon, 180.0, 360.0, lon_bits), "lat": _cell_index(lat, 90.0, 180.0, lat_bits)}
+    chars = []
+    for k in range(precision):
+        value = None
+        for j in range(5):
+            which, index = _owner(5 * k + j, lon_bits, lat_bits)
+            term = F.shiftleft(_bit(cells[which], index), 4 - j)
+            value = term if value is None else value.bitwiseOR(term)
+        chars.append(F.substr(F.lit(GEOHASH_ALPHABET), value + 1, F.lit(1)))
+    missing = lat.isNull() | lon.isNull() | F.isnan(lat) | F.isnan(lon)
+    return F.when(~missing, F.concat(*chars))
 
-def add_geohash(df: DataFrame, lat: str, lon: str, out: str, precision: int = 8) -> DataFrame:
-    """Add the standard geohash of (lat, lon) as column ``out``.
 
-    NULL when either coordinate is NULL or NaN; a coordinate of exactly 0 is
-    an ordinary value. Coordinates outside the globe are clamped to its edge.
+def geohash_center(code, precision: int = 8) -> tuple[Column, Column]:
+    """Centre (lat, lon) of a geohash cell; NULL for text that is not a code.
+
+    Zone tokens such as ``loc_7``, empty text and NULL give NULL.
     """
+    code = _col(code)
     lon_bits, lat_bits = _bit_split(precision)
-    gx, gy, gv = f"_{out}_x", f"_{out}_y", f"_{out}_v"
-    df = df.withColumn(gx, _cell_index(F.col(lon), 180.0, 360.0, lon_bits)) \
-           .withColumn(gy, _cell_index(F.col(lat), 90.0, 180.0, lat_bits))
-    df = _staged(df, gx, _spread_steps())
-    df = _staged(df, gy, _spread_steps())
-    if lon_bits == lat_bits:
-        v = F.shiftleft(F.col(gx), 1).bitwiseOR(F.col(gy))
-    else:
-        v = F.col(gx).bitwiseOR(F.shiftleft(F.col(gy), 1))
-    df = df.withColumn(gv, v)
-    chars = [
-        F.substr(F.lit(GEOHASH_ALPHABET),
-                 F.shiftright(F.col(gv), 5 * (precision - 1 - k)).bitwiseAND(F.lit(31)) + 1,
-                 F.lit(1))
-        for k in range(precision)
-    ]
-    missing = F.col(lat).isNull() | F.col(lon).isNull() | F.isnan(F.col(lat)) | F.isnan(F.col(lon))
-    return df.withColumn(out, F.when(~missing, F.concat(*chars))).drop(gx, gy, gv)
+    symbols = [(F.position(F.substr(code, F.lit(k + 1), F.lit(1)), F.lit(GEOHASH_ALPHABET)) - 1).cast("long")
+               for k in range(precision)]
+    acc = {"lon": F.lit(0).cast("long"), "lat": F.lit(0).cast("long")}
+    for b in range(5 * precision):
+        which, index = _owner(b, lon_bits, lat_bits)
+        acc[which] = acc[which].bitwiseOR(F.shiftleft(_bit(symbols[b // 5], 4 - b % 5), index))
+    valid = code.isNotNull() & code.rlike(f"^[{GEOHASH_ALPHABET}]{{{precision}}}$")
+    lat = (acc["lat"].cast("double") + 0.5) * 180.0 / float(1 << lat_bits) - 90.0
+    lon = (acc["lon"].cast("double") + 0.5) * 360.0 / float(1 << lon_bits) - 180.0
+    return F.when(valid, lat), F.when(valid, lon)
+
+
+def add_geohash(df: DataFrame, lat: str, lon: str, out: str, precision: int = 8) -> DataFrame:
+    """Add the geohash of (lat, lon) as column ``out``."""
+    return df.withColumn(out, geohash(lat, lon, precision))
 
 
 def add_cell_center(df: DataFrame, code: str, out_lat: str, out_lon: str,
                     precision: int = 8) -> DataFrame:
-    """Add the centre of the geohash cell named by column ``code``.
-
-    Text that is not a code of this precision (zone tokens such as ``loc_7``,
-    empty text, NULL) gets NULL centres.
-    """
-    lon_bits, lat_bits = _bit_split(precision)
-    bits, gx, gy = f"_{code}_bits", f"_{code}_cx", f"_{code}_cy"
-    c = F.col(code)
-    v = F.lit(0).cast("long")
-    for k in range(precision):
-        symbol = F.position(F.substr(c, F.lit(k + 1), F.lit(1)), F.lit(GEOHASH_ALPHABET)) - 1
-        v = v.bitwiseOR(F.shiftleft(symbol.cast("long"), 5 * (precision - 1 - k)))
-    valid = c.isNotNull() & c.rlike(f"^[{GEOHASH_ALPHABET}]{{{precision}}}$")
-    df = df.withColumn(bits, F.when(valid, v))
-    if lon_bits == lat_bits:
-        df = df.withColumn(gx, F.shiftright(F.col(bits), 1)).withColumn(gy, F.col(bits))
-    else:
-        df = df.withColumn(gx, F.col(bits)).withColumn(gy, F.shiftright(F.col(bits), 1))
-    df = _staged(df, gx, _compact_steps())
-    df = _staged(df, gy, _compact_steps())
-    return (df.withColumn(out_lat, (F.col(gy).cast("double") + 0.5) * 180.0 / float(1 << lat_bits) - 90.0)
-              .withColumn(out_lon, (F.col(gx).cast("double") + 0.5) * 360.0 / float(1 << lon_bits) - 180.0)
-              .drop(bits, gx, gy))
+    """Add the centre of the geohash cell named by column ``code``."""
+    lat, lon = geohash_center(code, precision)
+    return df.withColumn(out_lat, lat).withColumn(out_lon, lon)

@@ -98,9 +98,12 @@ def ingest_trip_month(spark: SparkSession, data_dir: str, run_date, lake: Lake,
     landing.write_layer(raw, lake.root, "raw", month)
     raw = landing.read_layer(spark, lake.root, "raw", month)
     stamp = ingested_at or dt.datetime.now().replace(microsecond=0)
-    stamped = (raw.withColumn("ingestion_timestamp", F.lit(stamp).cast("timestamp_ntz"))
-                  .withColumn("year_month", F.lit(month)))
-    enriched = impute_coordinates(stamped, tables.read_zone_boxes(spark, data_dir), seed=lake.seed)
+    # Points are drawn from the delivered columns only, so a rerun repeats them.
+    imputed = impute_coordinates(raw, tables.read_zone_boxes(spark, data_dir), seed=lake.seed)
+    enriched = imputed.select(*raw.columns,
+                              F.lit(stamp).cast("timestamp_ntz").alias("ingestion_timestamp"),
+                              F.lit(month).alias("year_month"),
+                              "PULatitude", "PULongitude", "DOLatitude", "DOLongitude")
     landing.write_layer(enriched, lake.root, "transformed", month)
     return landing.read_layer(spark, lake.root, "transformed", month)
 

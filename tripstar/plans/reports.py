@@ -329,3 +329,51 @@ SELECT record_id, trip_duration_sec, trip_distance_km,
        'loc_' || pu_location_id AS start_geo_hash, 'loc_' || do_location_id AS end_geo_hash
 FROM n
 """
+
+
+def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stationary rank of zones over the graph of clean trips."""
+    from tripstar.operators.graph import flow_rank
+    return flow_rank(_clean(spark, data_dir))
+
+
+def zone_hop_distance(spark: SparkSession, data_dir: str, start: int | None = None) -> DataFrame:
+    """Fewest trip legs from a zone (by default the busiest pickup zone) to every zone."""
+    from tripstar.operators.graph import hop_distance
+    clean = _clean(spark, data_dir)
+    if start is None:
+        top = clean.groupBy("pu_location_id").count().orderBy(F.desc("count"), "pu_location_id").first()
+        start = top[0] if top else 1
+    return hop_distance(clean, start)
+
+
+def _measured_all(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    trips = tables.read_trips(spark, data_dir)
+    return clean_with_measures(spark, data_dir), tables.latest_file_month(trips)
+
+
+def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted duration of the newest month's clean trips, learned on earlier months."""
+    from tripstar.operators.learning import duration_model
+    trips, latest = _measured_all(spark, data_dir)
+    return duration_model(trips, latest)
+
+
+def fare_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted amount of the newest month's clean trips, learned on earlier months."""
+    from tripstar.operators.learning import amount_model
+    trips, latest = _measured_all(spark, data_dir)
+    return amount_model(trips, latest)
+
+
+def zone_hour_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly clean pickups per zone for the newest month, forecast from earlier weeks."""
+    from tripstar.operators.learning import demand_forecast
+    trips, latest = _measured_all(spark, data_dir)
+    return demand_forecast(trips, latest)
+
+
+def fare_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips scored by how unusual their amount is; the top 1% flagged."""
+    from tripstar.operators.learning import fare_anomalies
+    return fare_anomalies(clean_with_measures(spark, data_dir))

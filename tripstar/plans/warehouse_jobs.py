@@ -276,3 +276,13 @@ SELECT 'dim_location', count(*), count(*) FILTER (WHERE year_month = (SELECT ym
 FROM l WHERE year_month <= (SELECT ym FROM m)
 UNION ALL SELECT 'dim_payment', 7, 7
 """
+
+
+def pickup_hotspot_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """Hotspots of the imputed pickup points of clean trips (k-means)."""
+    from tripstar.operators.cleaning import deduplicate, keep_clean_rows, normalize_types
+    from tripstar.operators.learning import pickup_hotspots
+    trips = tables.read_trips(spark, data_dir)
+    boxes = tables.read_zone_boxes(spark, data_dir)
+    clean = deduplicate(keep_clean_rows(normalize_types(trips), boxes))
+    return pickup_hotspots(impute(clean, boxes), k)

@@ -377,3 +377,22 @@ def fare_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips scored by how unusual their amount is; the top 1% flagged."""
     from tripstar.operators.learning import fare_anomalies
     return fare_anomalies(clean_with_measures(spark, data_dir))
+
+# DuckDB reference for busiest_hours_per_zone (ties at the cut go to the earlier hour).
+BUSIEST_HOURS_PER_ZONE_SQL = f"""
+WITH c AS (SELECT pu_location_id AS location_id, CAST(hour(pickup_time) AS INTEGER) AS hour, count(*) AS trips
+           FROM {_CLEAN} GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY location_id ORDER BY trips DESC, hour) AS INTEGER) AS rank
+      FROM c)
+SELECT location_id, hour, trips, rank FROM r WHERE rank <= 3
+"""
+
+# DuckDB reference for zone_hop_distance from the busiest pickup zone.
+ZONE_HOP_DISTANCE_SQL = f"""
+WITH RECURSIVE c AS {_CLEAN},
+s AS (SELECT pu_location_id AS node FROM c GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1),
+e AS (SELECT DISTINCT pu_location_id AS src, do_location_id AS dst FROM c WHERE pu_location_id <> do_location_id),
+r(node, hops) AS (SELECT node, 0 FROM s
+                  UNION SELECT e.dst, r.hops + 1 FROM r JOIN e ON e.src = r.node WHERE r.hops < 64)
+SELECT CAST(node AS INTEGER) AS location_id, CAST(min(hops) AS INTEGER) AS hops FROM r GROUP BY 1
+"""

@@ -286,3 +286,47 @@ def pickup_hotspot_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> D
     boxes = tables.read_zone_boxes(spark, data_dir)
     clean = deduplicate(keep_clean_rows(normalize_types(trips), boxes))
     return pickup_hotspots(impute(clean, boxes), k)
+
+# DuckDB reference for ingest_zone_lookup.
+INGEST_ZONE_LOOKUP_SQL = """
+SELECT count(*) AS total_zones,
+       count(DISTINCT CASE WHEN Borough IS NOT NULL AND Borough <> '' AND Borough <> 'N/A'
+                           THEN Borough END) AS boroughs
+FROM taxi_zones
+"""
+
+# DuckDB reference for validate_trip_month of the oldest monthly file: a row
+# gets coordinates exactly when it is geocodable.
+VALIDATE_TRIP_MONTH_SQL = """
+WITH m AS (SELECT min(file_month) AS ym FROM trip_records),
+b AS (SELECT location_id FROM zone_bounds WHERE lat_min IS NOT NULL AND lat_max IS NOT NULL
+      AND lon_min IS NOT NULL AND lon_max IS NOT NULL),
+t AS (SELECT *, coalesce(trip_distance > 0 AND NOT lower(CAST(trip_distance AS VARCHAR)) LIKE '%nan'
+                         AND PULocationID IN (SELECT location_id FROM b)
+                         AND DOLocationID IN (SELECT location_id FROM b), false) AS geo
+      FROM trip_records WHERE file_month = (SELECT ym FROM m)),
+a AS (SELECT count(*) AS n, count(*) FILTER (WHERE geo) AS g, min(lpep_pickup_datetime) AS lo,
+             max(lpep_pickup_datetime) AS hi,
+             coalesce(bool_and(coalesce(total_amount >= fare_amount, false)), true) AS amounts FROM t)
+SELECT (SELECT ym FROM m) AS year_month, n AS record_count, n > 0 AS has_records, g > 0 AS has_coordinates,
+       coalesce(hi > lo, false) AS valid_dates, amounts AS valid_amounts,
+       list_filter([CASE WHEN NOT n > 0 THEN 'has_records' END,
+                    CASE WHEN NOT g > 0 THEN 'has_coordinates' END,
+                    CASE WHEN NOT coalesce(hi > lo, false) THEN 'valid_dates' END,
+                    CASE WHEN NOT amounts THEN 'valid_amounts' END], lambda x: x IS NOT NULL) AS failed_checks,
+       lo AS min_pickup, hi AS max_pickup, g AS rows_with_pickup_coordinates, false AS has_zone_info
+FROM a
+"""
+
+# DuckDB reference for capped_trial_batch: the first 1,000 rows by record id.
+CAPPED_TRIAL_BATCH_SQL = """
+SELECT * FROM trip_records WHERE file_month = (SELECT min(file_month) FROM trip_records)
+ORDER BY record_id LIMIT 1000
+"""
+
+# DuckDB reference for reconcile_staging_fact after a correct backfill.
+RECONCILE_STAGING_FACT_SQL = f"""
+SELECT year_month, count(*) AS staging_rows, count(*) AS fact_rows, 0::BIGINT AS fact_without_time_member,
+       0::BIGINT AS fact_without_location_member, true AS equal
+FROM {_CLEAN} GROUP BY 1
+"""

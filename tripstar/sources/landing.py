@@ -45,7 +45,9 @@ def land_lookup(lookup: DataFrame, lake: str) -> DataFrame:
     """Replace the landed lookup with a headered CSV and read it back as text.
 
     The lookup is bounded by the number of zones, so it is written as one file.
+    Values are kept exactly, blanks included (the CSV writer would trim them).
     """
     path = lookup_path(lake)
-    lookup.coalesce(1).write.mode("overwrite").option("header", "true").csv(path)
+    (lookup.coalesce(1).write.mode("overwrite").option("header", "true")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
     return read_lookup_csv(lookup.sparkSession, path)

@@ -54,7 +54,8 @@ def read_lake_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
     """A zone lookup CSV read with its header and every column as text."""
-    df = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    df = (spark.read.option("header", "true").option("inferSchema", "false")
+          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
     check_lookup_header(df.columns)
     return df
 

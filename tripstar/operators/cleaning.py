@@ -102,18 +102,34 @@ def first_failed_rule():
              .when(~F.col("amounts_complete"), F.lit(REJECT_REASONS[2])))
 
 
-def deduplicate(df: DataFrame) -> DataFrame:
-    """Collapse rows equal in every column (NULL = NULL, NaN = NaN).
+# The feed's record key: rows equal in it are copies of one record.
+RECORD_KEY = ("record_id",)
 
-    The aggregate combines copies on the map side first, so even a group of
-    copies holding a third of all rows sends one row per task to the shuffle.
+
+def deduplicate(df: DataFrame, key: tuple[str, ...] | None = RECORD_KEY) -> DataFrame:
+    """Collapse copies of a delivered row into one.
+
+    Rows equal in the record key are copies with identical content, so the
+    distinct rows are the distinct keys. Grouping by the key (rather than by
+    every column) lets Spark read and shuffle only the columns the caller
+    goes on to use. ``key=None`` compares whole rows (NULL = NULL,
+    NaN = NaN) for feeds without such a key. Either way the aggregate
+    combines copies on the map side first, so even a group of copies holding
+    a third of all rows sends one row per task to the shuffle.
     """
-    return df.distinct()
+    if key is None:
+        return df.distinct()
+    return df.dropDuplicates(list(key))
 
 
-def deduplicate_with_copies(df: DataFrame) -> DataFrame:
+def deduplicate_with_copies(df: DataFrame, key: tuple[str, ...] | None = RECORD_KEY) -> DataFrame:
     """One row per distinct row plus ``copies``, the rows equal to it."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    if key is None:
+        return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    others = [c for c in df.columns if c not in key]
+    return (df.groupBy(*key)
+            .agg(*[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies"))
+            .select(*df.columns, "copies"))
 
 
 def keep_clean_rows(df: DataFrame, boxes: DataFrame) -> DataFrame:

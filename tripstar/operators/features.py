@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstar.functions.geo import add_geohash
-from tripstar.functions.timeparts import to_second, whole_seconds_between
+from tripstar.functions.timeparts import whole_seconds_between
 
 # Statute miles to kilometres.
 KM_PER_MILE = 1.60934
@@ -37,17 +37,17 @@ def number_by_time(df: DataFrame, batch: str = "year_month", time_col: str = "pi
     """Number the rows of each batch 1..n by time, without a global sort.
 
     A single window over a whole month would run in one task. Instead rows are
-    counted per (batch, second, time, tie cell), where the tie cell is a hash
-    of the tie-break columns; a running total over the per-second counts gives
-    each second its offset, a running total inside the second gives each cell
+    counted per (batch, minute, time, tie cell), where the tie cell comes from
+    the tie-break columns; a running total over the per-minute counts gives
+    each minute its offset, a running total inside the minute gives each cell
     its offset, and a row number inside the cell finishes the count. Equal
     times may take their numbers in any order, so splitting a tie group over
     cells keeps the numbering gap-free while no task holds more than a share
-    of even a huge tie group. The per-second table is bounded by the seconds
-    in a month, whatever the row count.
+    of even a huge tie group. The per-minute table is bounded by the minutes
+    in a batch's time span, whatever the row count.
     """
     keys = [batch, "_sec", time_col, "_cell"]
-    keyed = (df.withColumn("_sec", to_second(time_col))
+    keyed = (df.withColumn("_sec", F.date_trunc("minute", F.col(time_col)).cast("timestamp_ntz"))
                .withColumn("_cell", _tie_cell(df, tiebreak, spread)))
     cells = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     in_second = Window.partitionBy(batch, "_sec").orderBy(time_col, "_cell") \

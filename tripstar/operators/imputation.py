@@ -56,12 +56,17 @@ def _scaled_reach(px, py, x0, x1, y0, y1):
     return F.sqrt(dx_near * dx_near + dy_near * dy_near), F.sqrt(dx_far * dx_far + dy_far * dy_far)
 
 
-def spread_work(df: DataFrame) -> DataFrame:
+def spread_work(df: DataFrame, key: str) -> DataFrame:
     """Give the search every core: a few large files can arrive as fewer
-    partitions than the cluster has task slots, and the search is CPU-bound."""
+    partitions than the cluster has task slots, and the search is CPU-bound.
+
+    Rows are spread by their row key, which is deterministic (a retried task
+    sees the same rows) without the per-partition sort a round-robin split
+    needs for that.
+    """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+        return df.repartition(slots, key)
     return df
 
 
@@ -75,8 +80,7 @@ def impute_coordinates(trips: DataFrame, boxes: DataFrame, seed: int = 42,
     """
     cols = trips.columns
     d = F.col("trip_distance")
-    trips = spread_work(trips)
-    df = (trips.withColumn("_key", row_key(*cols))
+    df = (spread_work(trips.withColumn("_key", row_key(*cols)), "_key")
           .join(_box_columns(boxes, "_pu"), F.col("PULocationID") == F.col("_pu_id"), "left")
           .join(_box_columns(boxes, "_do"), F.col("DOLocationID") == F.col("_do_id"), "left"))
     geocodable = (d.isNotNull() & ~F.isnan(d) & (d > 0)

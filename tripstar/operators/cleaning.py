@@ -371,3 +371,48 @@ WHERE lpep_pickup_datetime IS NOT NULL
   AND strftime(lpep_pickup_datetime, '%Y-%m') <> file_month
 GROUP BY ALL
 """
+
+
+def stamp_batch(df: DataFrame, year_month: str, ingested_at) -> DataFrame:
+    """Add the batch's month label and one load time for the whole batch.
+
+    The label is the monthly file's, never derived from pickup times.
+    """
+    return (df.withColumn("ingestion_timestamp", F.lit(ingested_at).cast("timestamp_ntz"))
+              .withColumn("year_month", F.lit(year_month)))
+
+
+def filter_valid_coordinates(df: DataFrame) -> DataFrame:
+    """Rows whose two latitudes lie in [-90, 90] and two longitudes in [-180, 180].
+
+    A missing or NaN coordinate fails.
+    """
+    cond = F.lit(True)
+    for c, bound in (("PULatitude", 90), ("DOLatitude", 90), ("PULongitude", 180), ("DOLongitude", 180)):
+        cond = cond & _present(c) & F.col(c).between(-bound, bound)
+    return df.where(cond)
+
+
+def drop_incomplete(df: DataFrame, required="pipeline") -> DataFrame:
+    """Drop rows with NULL or NaN in the required columns.
+
+    ``"pipeline"`` requires the columns the load uses (both times, both zones,
+    distance, payment, total, and the coordinates when present); ``"all"``
+    requires every column; a list names them.
+    """
+    if required == "all":
+        cols = df.columns
+    elif required == "pipeline":
+        cols = [PICKUP, DROPOFF, "PULocationID", "DOLocationID", "trip_distance", "payment_type",
+                "total_amount"] + [c for c in ("PULatitude", "PULongitude", "DOLatitude", "DOLongitude")
+                                   if c in df.columns]
+    else:
+        cols = list(required)
+    types = dict(df.dtypes)
+    cond = F.lit(True)
+    for c in cols:
+        ok = F.col(c).isNotNull()
+        if types.get(c) in ("double", "float"):
+            ok = ok & ~F.isnan(F.col(c))
+        cond = cond & ok
+    return df.where(cond)

@@ -134,3 +134,25 @@ def reconcile(staging: DataFrame, fact: DataFrame, dim_time: DataFrame, dim_loca
     return out.withColumn("equal", (F.col("staging_rows") == F.col("fact_rows"))
                           & (F.col("fact_without_time_member") == 0)
                           & (F.col("fact_without_location_member") == 0))
+
+
+def resolve_time_key(staged: DataFrame, dim_time: DataFrame, time_col: str = "start_time") -> DataFrame:
+    """Add ``time_id`` by joining the time dimension on the pickup second."""
+    dt = dim_time.select(F.col("full_date").alias("_full_date"), F.col("time_id"))
+    return (staged.join(dt, to_second(time_col) == F.col("_full_date"), "left").drop("_full_date"))
+
+
+def resolve_location_keys(staged: DataFrame, dim_location: DataFrame) -> DataFrame:
+    """Add ``start_location_id`` and ``end_location_id`` from the location dimension.
+
+    Each end joins on (zone id, location code); no match gives NULL.
+    """
+    s = dim_location.select(F.col("location_id").alias("start_location_id"), F.col("location_id").alias("_s_id"),
+                            F.col("geo_hash").alias("_s_gh"))
+    e = dim_location.select(F.col("location_id").alias("end_location_id"), F.col("location_id").alias("_e_id"),
+                            F.col("geo_hash").alias("_e_gh"))
+    return (staged.join(s, (F.col("pu_location_id") == F.col("_s_id"))
+                        & F.col("start_geo_hash").eqNullSafe(F.col("_s_gh")), "left")
+            .join(e, (F.col("do_location_id") == F.col("_e_id"))
+                  & F.col("end_geo_hash").eqNullSafe(F.col("_e_gh")), "left")
+            .drop("_s_id", "_s_gh", "_e_id", "_e_gh"))

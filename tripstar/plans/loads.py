@@ -100,10 +100,9 @@ def ingest_trip_month(spark: SparkSession, data_dir: str, run_date, lake: Lake,
     stamp = ingested_at or dt.datetime.now().replace(microsecond=0)
     # Points are drawn from the delivered columns only, so a rerun repeats them.
     imputed = impute_coordinates(raw, tables.read_zone_boxes(spark, data_dir), seed=lake.seed)
-    enriched = imputed.select(*raw.columns,
-                              F.lit(stamp).cast("timestamp_ntz").alias("ingestion_timestamp"),
-                              F.lit(month).alias("year_month"),
-                              "PULatitude", "PULongitude", "DOLatitude", "DOLongitude")
+    enriched = cleaning.stamp_batch(imputed, month, stamp).select(
+        *raw.columns, "ingestion_timestamp", "year_month",
+        "PULatitude", "PULongitude", "DOLatitude", "DOLongitude")
     landing.write_layer(enriched, lake.root, "transformed", month)
     return landing.read_layer(spark, lake.root, "transformed", month)
 

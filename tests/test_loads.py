@@ -51,8 +51,7 @@ def test_stopped_load_repaired_by_rerun(spark, sf0001, clean_counts):
     loads.run_month(spark, sf0001, "2024-02-01", lake)
     month = "2024-02"
     loads.ingest_trip_month(spark, sf0001, "2024-03-01", lake)
-    from tripstar.sources import warehouse
-    warehouse.create_warehouse(spark, lake.db, lake.warehouse)
+    loads.prepare_warehouse(spark, lake)
     loads.stage_trip_month(spark, sf0001, lake, month)
     loads.run_month(spark, sf0001, "2024-03-01", lake)
     assert _counts(spark, lake, "fact_trip") == {m: clean_counts[m] for m in ("2024-01", "2024-02")}
@@ -75,3 +74,15 @@ def test_all_rejected_reload_empties_only_that_month(spark, sf0001, clean_counts
     loads.run_month(spark, str(folder), "2024-02-01", lake)
     assert _counts(spark, lake, "fact_trip") == {"2024-02": clean_counts["2024-02"]}
     assert _counts(spark, lake, "staging_trips") == {"2024-02": clean_counts["2024-02"]}
+
+
+def test_rebuilt_catalog_finds_every_month(spark, sf0001, clean_counts):
+    lake = loads.new_lake(spark, "test-lake")
+    loads.run_month(spark, sf0001, "2024-02-01", lake)
+    loads.run_month(spark, sf0001, "2024-03-01", lake)
+    again = loads.Lake(root=lake.root, db=lake.db + "_again")
+    loads.prepare_warehouse(spark, again)
+    want = {m: clean_counts[m] for m in ("2024-01", "2024-02")}
+    assert _counts(spark, again, "staging_trips") == want
+    assert _counts(spark, again, "fact_trip") == want
+    _no_repeats(spark, again)

@@ -137,17 +137,18 @@ def _clean_columns():
 def stage_trip_month(spark: SparkSession, data_dir: str, lake: Lake, year_month: str) -> DataFrame:
     """Clean the enriched month, derive features and replace its staging data.
 
-    The staging table's partition and the staging files of the month are
-    replaced; the cleaning audit and the month summary are reported.
+    The month's staging files are replaced and serve as the staging table's
+    partition for the month; the cleaning audit and the month summary are reported.
     """
     enriched = landing.read_layer(spark, lake.root, "transformed", year_month)
     boxes = tables.read_zone_boxes(spark, data_dir)
     clean = _clean_enriched(enriched, boxes)
     derived = features.derive_features(clean, geo_key=lake.geo_key)
     staged = star.project_staging(derived, year_month)
-    landing.write_layer(staged, lake.root, "staging", year_month)
-    staged = landing.read_layer(spark, lake.root, "staging", year_month)
-    warehouse.overwrite_month(staged, lake.table("staging_trips"), year_month)
+    # One write serves both: the month's staging folder becomes the staging
+    # table's partition for that month.
+    path = landing.write_layer(staged.drop("year_month"), lake.root, "staging", year_month)
+    warehouse.attach_month(spark, lake.table("staging_trips"), year_month, path)
     _report(spark, lake, "audit_cleaning",
             cleaning.audit_cleaning(enriched.drop("ingestion_timestamp", "year_month", "PULatitude",
                                                   "PULongitude", "DOLatitude", "DOLongitude"), boxes),
@@ -189,6 +190,14 @@ def model_trip_month(spark: SparkSession, data_dir: str, lake: Lake, year_month:
     return stored_fact
 
 
+def prepare_warehouse(spark: SparkSession, lake: Lake) -> None:
+    """Create the warehouse tables if absent and attach staged months found on storage."""
+    known = spark.catalog.tableExists(lake.table("staging_trips"))
+    warehouse.create_warehouse(spark, lake.db, lake.warehouse)
+    if not known:
+        warehouse.attach_layer_months(spark, lake.table("staging_trips"), f"{lake.root}/trips/staging")
+
+
 def storage_of_lake(spark: SparkSession, lake: Lake, year_month: str | None = None) -> DataFrame:
     """Storage report of the files this lake holds."""
     listing = storage.list_lake_files(spark, lake.root)
@@ -205,7 +214,7 @@ def run_month(spark: SparkSession, data_dir: str, run_date, lake: Lake,
     _report(spark, lake, "zone_lookup", ingest_zone_lookup(spark, data_dir, lake), None)
     ingest_trip_month(spark, data_dir, run_date, lake, ingested_at)
     validate_trip_month(spark, lake, month)
-    warehouse.create_warehouse(spark, lake.db, lake.warehouse)
+    prepare_warehouse(spark, lake)
     stage_trip_month(spark, data_dir, lake, month)
     fact = model_trip_month(spark, data_dir, lake, month)
     storage_of_lake(spark, lake, month)

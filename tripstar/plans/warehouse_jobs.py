@@ -52,11 +52,10 @@ def validate_trip_month(spark: SparkSession, data_dir: str, year_month: str | No
 def stage_trip_month(spark: SparkSession, data_dir: str, year_month: str | None = None,
                      lake: loads.Lake | None = None) -> DataFrame:
     """Ingest and stage one month; return its staging rows."""
-    from tripstar.sources import warehouse
     lake = _lake(spark, lake)
     month = year_month or _first_month(spark, data_dir)
     loads.ingest_trip_month(spark, data_dir, loads.first_day_after(month), lake)
-    warehouse.create_warehouse(spark, lake.db, lake.warehouse)
+    loads.prepare_warehouse(spark, lake)
     return loads.stage_trip_month(spark, data_dir, lake, month)
 
 

@@ -89,6 +89,38 @@ def overwrite_month(df: DataFrame, table: str, year_month: str) -> None:
     spark.catalog.dropTempView(view)
 
 
+def attach_month(spark: SparkSession, table: str, year_month: str, path: str) -> None:
+    """Make ``path`` the folder of one month of a month-partitioned table.
+
+    The month's files are written once, in their lake layer, and the table
+    reads them there; other months stay where they are.
+    """
+    check_month(year_month)
+    spec = f"PARTITION (year_month = '{year_month}')"
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {spec} LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+
+
+def attach_layer_months(spark: SparkSession, table: str, layer_root: str) -> None:
+    """Attach every ``yyyy-MM`` folder under a layer as a month of ``table``.
+
+    Used when a catalog is rebuilt: the month folders on storage are the
+    truth. Only folder names are listed, never file contents.
+    """
+    try:
+        listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                   .load(layer_root).select("path"))
+        months = (listing.select(F.regexp_extract("path", r"/(\d{4}-\d{2})/[^/]+$", 1).alias("m"))
+                  .where(F.col("m") != "").distinct().collect())
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return
+        raise
+    for row in months:
+        attach_month(spark, table, row["m"], f"{layer_root}/{row['m']}")
+
+
 def replace_table(df: DataFrame, table: str) -> None:
     """Replace every row of an unpartitioned table."""
     cols = table_columns(df.sparkSession, table)

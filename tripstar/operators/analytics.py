@@ -239,3 +239,14 @@ def zone_center_distance(trips: DataFrame, centers: DataFrame) -> DataFrame:
             .select("pu_location_id", "do_location_id",
                     haversine_miles("_slat", "_slon", "_elat", "_elon").alias("center_miles"),
                     "trips", "avg_reported_miles"))
+
+
+def borough_flow_matrix(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Monthly trips between every pair of boroughs and each pair's share of its origin.
+
+    A NULL borough (zone without a single lookup row) is a value like any other.
+    """
+    routes = route_counts_by_month(trips, lookup)
+    origin = Window.partitionBy("year_month", "start_borough")
+    return (routes.withColumn("origin_share", F.col("trip_count") / F.sum("trip_count").over(origin))
+            .select("year_month", "start_borough", "end_borough", "trip_count", "origin_share"))

@@ -396,3 +396,22 @@ r(node, hops) AS (SELECT node, 0 FROM s
                   UNION SELECT e.dst, r.hops + 1 FROM r JOIN e ON e.src = r.node WHERE r.hops < 64)
 SELECT CAST(node AS INTEGER) AS location_id, CAST(min(hops) AS INTEGER) AS hops FROM r GROUP BY 1
 """
+
+
+def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trips between borough pairs with each pair's share of its origin's trips."""
+    return analytics.borough_flow_matrix(_clean(spark, data_dir), tables.read_zone_lookup(spark, data_dir))
+
+
+# DuckDB reference for borough_flow_matrix.
+BOROUGH_FLOW_MATRIX_SQL = f"""
+WITH r AS (
+  SELECT t.year_month, s.borough AS start_borough, e.borough AS end_borough, count(*) AS trip_count
+  FROM {_CLEAN} t
+  LEFT JOIN {_BOROUGH} s ON s.location_id = t.pu_location_id
+  LEFT JOIN {_BOROUGH} e ON e.location_id = t.do_location_id
+  GROUP BY ALL)
+SELECT year_month, start_borough, end_borough, trip_count,
+       trip_count / sum(trip_count) OVER (PARTITION BY year_month, start_borough) AS origin_share
+FROM r
+"""

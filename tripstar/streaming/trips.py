@@ -128,7 +128,7 @@ def zone_hourly_pickups(spark: SparkSession, paths: StreamPaths, boxes: DataFram
                         files_per_batch: int = 1) -> DataFrame:
     """Clean pickups and revenue per zone in one-hour windows, late rows included."""
     totals = KeyedTotals(paths.sink, ["window_start", "pu_location_id"], ["trips", "revenue"], ["window_end"],
-                         "window_date")
+                         "window_month")
 
     def partials(batch: DataFrame) -> DataFrame:
         w = F.window("pickup_time", "1 hour")
@@ -136,7 +136,7 @@ def zone_hourly_pickups(spark: SparkSession, paths: StreamPaths, boxes: DataFram
                 .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
                 .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
                         F.col("w.end").cast("timestamp_ntz").alias("window_end"), "pu_location_id", "trips",
-                        "revenue", F.to_date(F.col("w.start")).cast("string").alias("window_date")))
+                        "revenue", F.date_format(F.col("w.start"), "yyyy-MM").alias("window_month")))
 
     _keyed_stream(spark, paths, boxes, totals, partials, files_per_batch)
     return totals.read(spark).select("window_start", "window_end", "pu_location_id", "trips", "revenue")
@@ -146,7 +146,7 @@ def sliding_borough_revenue(spark: SparkSession, paths: StreamPaths, boxes: Data
                             files_per_batch: int = 1) -> DataFrame:
     """Trips and revenue per pickup borough in 15-minute windows every 5 minutes."""
     totals = KeyedTotals(paths.sink, ["window_start", "start_borough"], ["trips", "revenue"], ["window_end"],
-                         "window_date")
+                         "window_month")
     boroughs = zone_boroughs(lookup).select(F.col("location_id").alias("pu_location_id"),
                                             F.col("borough").alias("start_borough"))
 
@@ -157,7 +157,7 @@ def sliding_borough_revenue(spark: SparkSession, paths: StreamPaths, boxes: Data
                 .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
                 .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
                         F.col("w.end").cast("timestamp_ntz").alias("window_end"), "start_borough", "trips",
-                        "revenue", F.to_date(F.col("w.start")).cast("string").alias("window_date")))
+                        "revenue", F.date_format(F.col("w.start"), "yyyy-MM").alias("window_month")))
 
     _keyed_stream(spark, paths, boxes, totals, partials, files_per_batch)
     return totals.read(spark).select("window_start", "window_end", "start_borough", "trips", "revenue")

@@ -149,13 +149,14 @@ def stage_trip_month(spark: SparkSession, data_dir: str, lake: Lake, year_month:
     # table's partition for that month.
     path = landing.write_layer(staged.drop("year_month"), lake.root, "staging", year_month)
     warehouse.attach_month(spark, lake.table("staging_trips"), year_month, path)
+    staged = warehouse.read_month(spark, lake.table("staging_trips"), year_month)
     _report(spark, lake, "audit_cleaning",
             cleaning.audit_cleaning(enriched.drop("ingestion_timestamp", "year_month", "PULatitude",
                                                   "PULongitude", "DOLatitude", "DOLongitude"), boxes),
             year_month)
     summary = analytics.trip_summary_by_month(staged.withColumnRenamed("start_time", "pickup_time"))
     _report(spark, lake, "trip_summary", summary, year_month)
-    return warehouse.read_month(spark, lake.table("staging_trips"), year_month)
+    return staged
 
 
 def model_trip_month(spark: SparkSession, data_dir: str, lake: Lake, year_month: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tripstar.plans import loads
 from tripstar.plans.quality import clean_trips
-from tripstar.session import fresh_folder
 from tripstar.sources import tables
 
 

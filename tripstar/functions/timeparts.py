@@ -31,9 +31,25 @@ def whole_seconds_between(start, end) -> Column:
     return epoch_seconds(end) - epoch_seconds(start)
 
 
+def truncate(ts, unit: str) -> Column:
+    """Cut a wall-clock timestamp down to a whole second, minute or hour.
+
+    Done on microseconds since 1970 and by subtracting the remainder, so the
+    result never depends on the session's time zone (no daylight-saving gaps).
+    """
+    micros = {"second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000}[unit]
+    rest = F.pmod(epoch_micros(ts), F.lit(micros))
+    return _col(ts).cast("timestamp_ntz") - F.make_dt_interval(secs=(rest / F.lit(1_000_000.0)).cast("decimal(18,6)"))
+
+
 def to_second(ts) -> Column:
     """The timestamp cut to its whole second, still zone-less."""
-    return F.date_trunc("second", _col(ts)).cast("timestamp_ntz")
+    return truncate(ts, "second")
+
+
+def ntz_literal(value) -> Column:
+    """A wall-clock timestamp literal from a naive ``datetime`` (no zone involved)."""
+    return F.expr(f"TIMESTAMP_NTZ'{value.strftime('%Y-%m-%d %H:%M:%S.%f')}'")
 
 
 def time_key(ts) -> Column:

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripstar.functions.timeparts import ntz_literal
+
 PICKUP = "lpep_pickup_datetime"
 DROPOFF = "lpep_dropoff_datetime"
 
@@ -378,7 +380,7 @@ def stamp_batch(df: DataFrame, year_month: str, ingested_at) -> DataFrame:
 
     The label is the monthly file's, never derived from pickup times.
     """
-    return (df.withColumn("ingestion_timestamp", F.lit(ingested_at).cast("timestamp_ntz"))
+    return (df.withColumn("ingestion_timestamp", ntz_literal(ingested_at))
               .withColumn("year_month", F.lit(year_month)))
 
 

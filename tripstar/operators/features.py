@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstar.functions.geo import add_geohash
-from tripstar.functions.timeparts import whole_seconds_between
+from tripstar.functions.timeparts import truncate, whole_seconds_between
 
 # Statute miles to kilometres.
 KM_PER_MILE = 1.60934
@@ -47,7 +47,7 @@ def number_by_time(df: DataFrame, batch: str = "year_month", time_col: str = "pi
     in a batch's time span, whatever the row count.
     """
     keys = [batch, "_sec", time_col, "_cell"]
-    keyed = (df.withColumn("_sec", F.date_trunc("minute", F.col(time_col)).cast("timestamp_ntz"))
+    keyed = (df.withColumn("_sec", truncate(time_col, "minute"))
                .withColumn("_cell", _tie_cell(df, tiebreak, spread)))
     cells = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     in_second = Window.partitionBy(batch, "_sec").orderBy(time_col, "_cell") \

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripstar.functions.timeparts import truncate
+
 
 def _gap_at_least(later, earlier, gap_micros: int):
     return F.timestamp_diff("MICROSECOND", earlier, later) >= F.lit(gap_micros)
@@ -24,7 +26,7 @@ def activity_sessions(events: DataFrame, key: str, ts: str, gap_minutes: int = 3
     """
     gap = gap_minutes * 60 * 1_000_000
     e = events.where(F.col(key).isNotNull() & F.col(ts).isNotNull()) \
-        .withColumn("_bucket", F.date_trunc("hour", F.col(ts)).cast("timestamp_ntz"))
+        .withColumn("_bucket", truncate(ts, "hour"))
     w = Window.partitionBy(key, "_bucket").orderBy(ts)
     prev = F.lag(ts).over(w)
     e = e.withColumn("_new", F.when(prev.isNull() | _gap_at_least(F.col(ts), prev, gap), 1).otherwise(0))

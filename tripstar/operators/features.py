@@ -47,8 +47,11 @@ def number_by_time(df: DataFrame, batch: str = "year_month", time_col: str = "pi
     in a batch's time span, whatever the row count.
     """
     keys = [batch, "_sec", time_col, "_cell"]
+    # One shuffle on the numbering keys feeds both the cell counts and the
+    # final row numbers, so Spark reuses it and the input is computed once.
     keyed = (df.withColumn("_sec", truncate(time_col, "minute"))
-               .withColumn("_cell", _tie_cell(df, tiebreak, spread)))
+               .withColumn("_cell", _tie_cell(df, tiebreak, spread))
+               .repartition(*keys))
     cells = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     in_second = Window.partitionBy(batch, "_sec").orderBy(time_col, "_cell") \
         .rowsBetween(Window.unboundedPreceding, -1)

@@ -5,16 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def epoch_micros(ts) -> Column:
-    """Microseconds since 1970-01-01 of a wall-clock timestamp, zone-free."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), _col(ts).cast("timestamp_ntz"))
+    """Microseconds since 1970-01-01 of a wall-clock timestamp.
+
+    Built from calendar parts (day number, hour, minute, seconds with their
+    fraction), so no time zone is ever involved: a wall-clock time on a
+    daylight-saving change day counts like any other.
+    """
+    t = _col(ts).cast("timestamp_ntz")
+    days = F.unix_date(F.to_date(t)).cast("long")
+    seconds = F.extract(F.lit("SECOND"), t)
+    return (days * 86_400_000_000 + F.hour(t).cast("long") * 3_600_000_000
+            + F.minute(t).cast("long") * 60_000_000 + (seconds * 1_000_000).cast("long"))
 
 
 def epoch_seconds(ts) -> Column:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstar.functions.timeparts import truncate
+from tripstar.functions.timeparts import epoch_micros, truncate
 
 
 def _gap_at_least(later, earlier, gap_micros: int):
-    return F.timestamp_diff("MICROSECOND", earlier, later) >= F.lit(gap_micros)
+    return epoch_micros(later) - epoch_micros(earlier) >= F.lit(gap_micros)
 
 
 def activity_sessions(events: DataFrame, key: str, ts: str, gap_minutes: int = 30) -> DataFrame:

@@ -33,6 +33,7 @@ CASES = [
     (reports.zone_center_distance, reports.ZONE_CENTER_DISTANCE_SQL),
     (reports.validate_zone_reference, reports.VALIDATE_ZONE_REFERENCE_SQL),
     (reports.borough_flow_matrix, reports.BOROUGH_FLOW_MATRIX_SQL),
+    (reports.payment_method_shift, reports.PAYMENT_METHOD_SHIFT_SQL),
     (reports.busiest_hours_per_zone, reports.BUSIEST_HOURS_PER_ZONE_SQL),
     (reports.zone_hop_distance, reports.ZONE_HOP_DISTANCE_SQL),
 ]

@@ -250,3 +250,23 @@ def borough_flow_matrix(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     origin = Window.partitionBy("year_month", "start_borough")
     return (routes.withColumn("origin_share", F.col("trip_count") / F.sum("trip_count").over(origin))
             .select("year_month", "start_borough", "end_borough", "trip_count", "origin_share"))
+
+
+def payment_method_shift(trips: DataFrame, card_code: int = 1) -> DataFrame:
+    """Per pickup zone and month: the card share of trips and its change from the month before.
+
+    ``prev_card_share`` is the zone's share in the previous calendar month, NULL when the zone had
+    no trips then; ``share_change`` is the difference.
+    """
+    per = (trips.groupBy("year_month", F.col("pu_location_id").alias("location_id"))
+           .agg(F.count(F.lit(1)).alias("trips"),
+                F.count_if(F.col("payment_id") == card_code).alias("card_trips"))
+           .withColumn("card_share", F.col("card_trips") / F.col("trips")))
+    prev_label = F.date_format(F.add_months(F.to_date(F.concat(F.col("year_month"), F.lit("-01"))), -1),
+                               "yyyy-MM")
+    prev = per.select(F.col("year_month").alias("_pm"), F.col("location_id").alias("_pl"),
+                      F.col("card_share").alias("prev_card_share"))
+    return (per.withColumn("_prev", prev_label)
+            .join(prev, (F.col("_prev") == F.col("_pm")) & (F.col("location_id") == F.col("_pl")), "left")
+            .select("year_month", "location_id", "trips", "card_trips", "card_share", "prev_card_share",
+                    (F.col("card_share") - F.col("prev_card_share")).alias("share_change")))

@@ -415,3 +415,21 @@ SELECT year_month, start_borough, end_borough, trip_count,
        trip_count / sum(trip_count) OVER (PARTITION BY year_month, start_borough) AS origin_share
 FROM r
 """
+
+
+def payment_method_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card share of clean trips per pickup zone and month, against the month before."""
+    return analytics.payment_method_shift(_clean(spark, data_dir))
+
+
+# DuckDB reference for payment_method_shift.
+PAYMENT_METHOD_SHIFT_SQL = f"""
+WITH p AS (SELECT year_month, pu_location_id AS location_id, count(*) AS trips,
+                  count(*) FILTER (WHERE payment_id = 1) AS card_trips,
+                  count(*) FILTER (WHERE payment_id = 1) / count(*) AS card_share
+           FROM {_CLEAN} GROUP BY 1, 2)
+SELECT p.*, q.card_share AS prev_card_share, p.card_share - q.card_share AS share_change
+FROM p LEFT JOIN p q
+  ON q.location_id = p.location_id
+ AND q.year_month = strftime(CAST(p.year_month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')
+"""

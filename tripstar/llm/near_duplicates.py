@@ -8,9 +8,9 @@ link is confirmed on the full sets.
 
 Equal sets are one class from the start, however many documents share them.
 Inside a bucket of near copies, all pairs would grow with the square of its
-size. First each member is compared with the first one of its bucket, and of
-the finer buckets that closer texts share; that connects almost all there is to
-connect. Then only pairs that are still in different groups are compared, and
+size. First each member is compared with the most central one of its bucket,
+and of the finer buckets that closer texts share; that connects almost all there
+is to connect. Then only pairs that are still in different groups are compared, and
 only if the shingles that they have in common with anything allow a link.
 """
 
@@ -106,9 +106,15 @@ def confirm(pairs: DataFrame, texts: DataFrame, similarity: float, shingle_words
 
 
 def _stars(keys: DataFrame) -> DataFrame:
-    """Each node of a bucket (key, node) with the bucket's first node."""
-    first = keys.groupBy("key").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return keys.join(first, "key").where("node <> a").select("a", F.col("node").alias("b"))
+    """Each node of a bucket (key, node, share) with the bucket's most central one.
+
+    That is the node with the largest share of shingles that others have too,
+    in a group of edited copies the original or the copy closest to it.
+    """
+    central = keys.groupBy("key").agg(F.max(F.struct("share", -F.col("node"))).alias("c"),
+                                      F.count(F.lit(1)).alias("n")).where("n > 1")
+    return keys.join(central.select("key", (-F.col("c.col2")).alias("a")), "key").where("node <> a").select(
+        "a", F.col("node").alias("b"))
 
 
 def common_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -160,25 +166,31 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, shingle_word
 
     keys = nodes.select("node", F.explode("bands").alias("key"))
     shared = stored(keys.join(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "key"), "buckets")
-    crowded = nodes.join(shared.where("n > 2").select("node").distinct(), "node")
+    # The ids grow with the documents, so the texts meet them in a shuffle at every size.
+    texts = stored(docs.select(F.xxhash64("doc_id", "text").alias("node"), "text").hint("merge")
+                   .join(shared.select("node").distinct(), "node", "leftsemi"), "candidate-texts")
+    crowded = shared.where("n > 2").select("node").distinct()
+    common = common_shingles(texts.join(crowded, "node", "leftsemi"), shingle_words)
+    sizes = stored(nodes.join(common, "node")
+                   .where(100 * F.col("n_common") >= round(100 * similarity) * F.col("n_shingles"))
+                   .withColumn("share", F.col("n_common") / F.col("n_shingles")), "set-sizes")
+
+    # Buckets of two give one pair each. In larger ones only nodes that could reach the similarity go on.
+    single = shared.where("n = 2").withColumn("share", F.lit(0.0))
+    members = shared.where("n > 2").join(sizes.select("node", "n_shingles", "n_common", "share"), "node")
     steps = [F.transform("bands", lambda b, i: F.xxhash64(*(
         F.element_at("bands", ((i + k) % F.size("bands") + 1).cast("int")) for k in range(width)))) for width in (2, 4)]
-    finer = crowded.select("node", F.explode(F.concat(*steps)).alias("key"))
-    pairs = stored(_stars(shared.select("key", "node")).unionByName(_stars(finer)).distinct(), "pairs")
-
-    involved = shared.select("node").distinct()
-    texts = stored(docs.select(F.xxhash64("doc_id", "text").alias("node"), "text").join(involved, "node", "leftsemi"),
-                   "candidate-texts")
+    finer = sizes.select("node", "share", F.explode(F.concat(*steps)).alias("key"))
+    stars = _stars(single.select("key", "node", "share")).union(_stars(members.select("key", "node", "share")))
+    pairs = stored(stars.union(_stars(finer)).distinct(), "pairs")
     links = stored(confirm(pairs, texts, similarity, shingle_words), "links")
     labels = connected_components(links)
 
     label = F.coalesce("label", "node").alias("label")
-    common = common_shingles(texts.join(crowded.select("node"), "node", "leftsemi"), shingle_words)
-    sizes = nodes.select("node", "n_shingles").join(common, "node").where(
-        100 * F.col("n_common") >= round(100 * similarity) * F.col("n_shingles"))
-    members = (shared.where("n > 2").select("key", "node").join(stored(sizes, "set-sizes"), "node")
-               .join(labels, "node", "left").select("key", "node", "n_shingles", "n_common", label))
-    left = stored(_open_pairs(members, similarity).distinct().join(pairs, ["a", "b"], "leftanti"), "pairs")
+    left = _open_pairs(members.join(labels, "node", "left")
+                       .select("key", "node", "n_shingles", "n_common", label), similarity)
+    done = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    left = stored(left.distinct().join(done, ["a", "b"], "leftanti"), "pairs")
     more = stored(confirm(left, texts, similarity, shingle_words), "links")
     if not more.isEmpty():
         labels = connected_components(links.unionByName(more))

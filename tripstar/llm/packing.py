@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import regex
@@ -22,49 +23,76 @@ from tripstar.llm.text import map_texts, read_documents, stored
 
 ROWS_PER_GROUP = 50_000
 
+MARKS = ".,;:!?"
+
 # Characters that the tokenizer treats alike alone and in context, so that words can be encoded one by one.
 OTHER_CHARACTERS = regex.compile(r"[^\t\n\r\x20-\x7E¡-ɏ‐-‧]|<\|")
 
 
 class WordEncoder:
-    """Token ids of whole texts from the ids of their words, which are encoded once."""
+    """Token ids of whole texts from the ids of their words.
+
+    The first ``most_words`` different words stay known, which soon are the
+    frequent ones; later ones are forgotten after their batch.
+    """
 
-    def __init__(self, definition: str, end_id: int, most_words: int = 700_000):
-        from tokenizers import Tokenizer
+    def __init__(self, definition: str, end_id: int, most_words: int = 400_000):
+        # Spark already uses every core; threads inside a task would only compete.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer, self.end_id, self.most_words = Tokenizer.from_str(definition), end_id, most_words
-        self.forget()
-
-    def forget(self) -> None:
+        # Words of lower-case letters need neither normalising nor splitting.
+        self.letters = Tokenizer.from_str(definition)
+        self.letters.normalizer = normalizers.Sequence([])
+        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.place: dict[str, int] = {}
-        self.starts = self.sizes = self.ids = np.zeros(0, np.int64)
-
-    def learn(self, words: list[str]) -> None:
-        if len(self.place) > self.most_words:
-            self.forget()
-        new = [w for w in dict.fromkeys(words) if w not in self.place]
-        if new:
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            self.place.update(zip(new, range(len(self.place), len(self.place) + len(new)), strict=True))
-            self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(sizes) - sizes]
-            self.sizes = np.r_[self.sizes, sizes]
-            self.ids = np.r_[self.ids, np.fromiter((i for x in found for i in x), np.int64, int(sizes.sum()))]
+        self.starts = self.sizes = np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def learn(self, words: set[str]) -> None:
+        """Encode new words; a word with a mark behind it is put together from both."""
+        marked = [w for w in words if w[-1] in MARKS and w[:-1].isalpha()]
+        plain = words.difference(marked).union((w[:-1] for w in marked), MARKS if marked else ())
+        plain = plain.difference(self.place)
+        letters = list(filter(str.isalpha, plain))
+        for tokenizer, part in ((self.letters, letters), (self.tokenizer, list(plain.difference(letters)))):
+            found = [x.ids for x in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            self.add(part, np.fromiter(map(len, found), np.int64, len(found)),
+                     np.fromiter(chain.from_iterable(found), np.uint32))
+        if marked:
+            parts = np.array([(self.place[w[:-1]], self.place[w[-1]]) for w in marked])
+            self.add(marked, self.sizes[parts].sum(axis=1), self.joined(parts.ravel()))
+
+    def add(self, words: list[str], sizes: np.ndarray, ids: np.ndarray) -> None:
+        self.place.update(zip(words, range(len(self.sizes), len(self.sizes) + len(words)), strict=True))
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
+        self.sizes, self.ids = np.concatenate([self.sizes, sizes]), np.concatenate([self.ids, ids])
+
+    def joined(self, at: np.ndarray) -> np.ndarray:
+        """The ids of the words at these places, one after the other."""
+        sizes = self.sizes[at]
+        ends = np.cumsum(sizes)
+        return self.ids[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(ends[-1] if len(at) else 0)]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids and the end id, as little-endian unsigned 32-bit numbers."""
         split = [None if OTHER_CHARACTERS.search(t or "") else (t or "").lower().split() for t in texts]
-        self.learn([w for words in split if words for w in words])
+        known = len(self.sizes)
+        new = set().union(*filter(None, split)).difference(self.place)
+        if new:
+            self.learn(new)
         out = []
         for text, words in zip(texts, split, strict=True):
             if words is None:
-                ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int64)
+                ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
             else:
-                at = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
-                sizes = self.sizes[at]
-                ends = np.cumsum(sizes)
-                ids = self.ids[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(ends[-1] if len(at) else 0)]
-            out.append(np.append(ids, self.end_id).astype("<u4").tobytes())
+                ids = self.joined(np.fromiter(map(self.place.__getitem__, words), np.int64, len(words)))
+            out.append(np.append(ids, np.uint32(self.end_id)).astype("<u4").tobytes())
+        if len(self.sizes) > self.most_words and known:
+            for word in list(islice(reversed(self.place), len(self.place) - known)):
+                del self.place[word]
+            self.starts, self.sizes, self.ids = self.starts[:known], self.sizes[:known], self.ids[: self.starts[known]]
         return out
 
 

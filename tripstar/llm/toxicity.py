@@ -77,7 +77,7 @@ class ToxicityModel:
 
     def pooled(self, words: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
         """Highest response of each filter (0 at least), where it was, and the padded word vectors."""
-        vectors = np.zeros((len(words) + max(WIDTHS) - 1, SIZE), np.float32)
+        vectors = np.zeros((max(1, len(words)) + max(WIDTHS) - 1, SIZE), np.float32)
         if len(words):
             vectors[: len(words)] = self.table[words[:, 0]] + self.table[words[:, 1]] + self.table[words[:, 2]]
         most, places = [], []
@@ -96,8 +96,11 @@ class ToxicityModel:
     def score(self, words: np.ndarray) -> float:
         return float(sigmoid(self.slope * self.margin(words) + self.offset))
 
-    def train(self, rows: list[np.ndarray], toxic: np.ndarray, rounds: int = 6, rate: float = 0.05) -> None:
-        """Stochastic gradient steps with Adagrad; only the words that win a filter's maximum move."""
+    def train(self, rows: list[np.ndarray], toxic: np.ndarray, rate: float = 0.1) -> None:
+        """Stochastic gradient steps with Adagrad; only the words that win a filter's maximum move.
+
+        Fewer rows are gone through more often, 10 to 60 times.
+        """
         rng = np.random.default_rng(3)
         seen = [np.full(x.shape, 1e-2, np.float32) for x in (self.table, *self.filters, self.output)]
 
@@ -105,7 +108,7 @@ class ToxicityModel:
             total[at] += slope * slope
             part[at] -= rate * slope / np.sqrt(total[at])
 
-        for _ in range(rounds):
+        for _ in range(min(60, max(10, 30_000 // max(1, len(rows))))):
             for i in rng.permutation(len(rows)).tolist():
                 words = rows[i]
                 most, places, vectors = self.pooled(words)

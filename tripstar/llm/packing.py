@@ -36,7 +36,7 @@ class WordEncoder:
     frequent ones; later ones are forgotten after their batch.
     """
 
-    def __init__(self, definition: str, end_id: int, most_words: int = 400_000):
+    def __init__(self, definition: str, end_id: int, most_words: int = 300_000):
         # Spark already uses every core; threads inside a task would only compete.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
@@ -120,10 +120,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048,
 
     def start():
         encoder = _encoder(definition, end_id)
-
-        def encode(texts: list[str | None]) -> list[list[bytes]]:
-            return [[x for i in range(0, len(texts), 256) for x in encoder.encode(texts[i : i + 256])]]
-        return encode
+        return lambda texts: [encoder.encode(texts)]
 
     whole = map_texts(docs.select("doc_id", "text"), ["text"], "ids binary", start, ["doc_id"])
     size = (F.octet_length("ids") / 4).cast("long")

@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 
 from tripstar.session import fresh_folder
 
+# Texts that a Python worker holds as strings at once; long ones would otherwise fill its memory.
+ROWS_AT_ONCE = 512
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MIX_A = np.uint64(0xFF51AFD7ED558CCD)
 _MIX_B = np.uint64(0xC4CEB9FE1A85EC53)
@@ -39,7 +42,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 def map_texts(df: DataFrame, inputs: list[str], schema: str, start: Callable[[], Callable[..., list[Any]]],
               keep: list[str]) -> DataFrame:
-    """Add columns that a Python function computes from ``inputs``, one Arrow batch at a time.
+    """Add columns that a Python function computes from ``inputs``, a few hundred rows at a time.
 
     ``start`` runs once per task and returns the function; it gets each input
     as a Python list and returns one list or array per column of ``schema``.
@@ -52,8 +55,9 @@ def map_texts(df: DataFrame, inputs: list[str], schema: str, start: Callable[[],
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work, types = start(), to_arrow_schema(new).types
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            for i in range(0, whole.num_rows, ROWS_AT_ONCE):
+                batch = whole.slice(i, ROWS_AT_ONCE)
                 made = work(*(batch.column(c).to_pylist() for c in inputs))
                 made = [pa.array(c, type=t) for c, t in zip(made, types, strict=True)]
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *made], names=target.names)

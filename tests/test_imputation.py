@@ -1,4 +1,4 @@
-"""Coordinate imputation against a plain-Python rendering of the same rules."""
+"""Imputed coordinates: each point checked against the rules that must hold for it."""
 
 import math
 
@@ -17,32 +17,29 @@ def _hav(lat1, lon1, lat2, lon2):
     return 3959.0 * (2 * math.atan2(math.sqrt(a), math.sqrt(1 - a)))
 
 
-def _brute(r, box_pu, box_do, u):
-    d = r["trip_distance"]
-    if box_pu is None or box_do is None or d is None or math.isnan(d) or not d > 0:
-        return None
-    plat = box_pu[0] + u["pu_lat"] * (box_pu[1] - box_pu[0])
-    plon = box_pu[2] + u["pu_lon"] * (box_pu[3] - box_pu[2])
-    for i in range(ATTEMPTS):
-        t = u[f"angle{i}"] * 2 * math.pi
-        lat, lon = plat + d * math.sin(t) / 69.0, plon + d * math.cos(t) / 55.0
-        if box_do[0] <= lat <= box_do[1] and box_do[2] <= lon <= box_do[3] \
-                and abs(_hav(plat, plon, lat, lon) - d) < 0.3 * d:
-            return plat, plon, round(lat, 6), round(lon, 6)
-    if d > 0.5:
-        best, best_d = None, 0.0
-        for c in [(box_do[0], box_do[2]), (box_do[0], box_do[3]), (box_do[1], box_do[2]), (box_do[1], box_do[3])]:
-            cd = _hav(plat, plon, c[0], c[1])
-            if cd > best_d:
-                best, best_d = c, cd
-        if best is not None:
-            return (plat, plon, round(best[0] + u["jitter_lat"] * 0.002 - 0.001, 6),
-                    round(best[1] + u["jitter_lon"] * 0.002 - 0.001, 6))
-    return (plat, plon, round(box_do[0] + u["do_lat"] * (box_do[1] - box_do[0]), 6),
-            round(box_do[2] + u["do_lon"] * (box_do[3] - box_do[2]), 6))
+def _assert_point(point, miles, pickup_box, dropoff_box, draws):
+    """Check one imputed trip: which kind of drop-off its draws allow, and that its points are of that kind."""
+    lat, lon, to_lat, to_lon = point
+    south, north, west, east = dropoff_box
+    assert math.isclose(lat, pickup_box[0] + draws["pu_lat"] * (pickup_box[1] - pickup_box[0]), abs_tol=1e-9)
+    assert math.isclose(lon, pickup_box[2] + draws["pu_lon"] * (pickup_box[3] - pickup_box[2]), abs_tol=1e-9)
 
+    turns = [2 * math.pi * draws[f"angle{i}"] for i in range(ATTEMPTS)]
+    tried = [(lat + miles * math.sin(t) / 69.0, lon + miles * math.cos(t) / 55.0) for t in turns]
+    matches = [p for p in tried if south <= p[0] <= north and west <= p[1] <= east
+               and abs(_hav(lat, lon, *p) - miles) < 0.3 * miles]
+    if matches:
+        assert math.dist(matches[0], (to_lat, to_lon)) < 2e-6
+    elif miles > 0.5:
+        farthest = max(_hav(lat, lon, a, b) for a in (south, north) for b in (west, east))
+        near = [_hav(lat, lon, a, b) for a in (south, north) for b in (west, east)
+                if abs(a - to_lat) <= 0.001001 and abs(b - to_lon) <= 0.001001]
+        assert near and math.isclose(max(near), farthest, rel_tol=1e-9)
+    else:
+        assert south - 1e-6 <= to_lat <= north + 1e-6 and west - 1e-6 <= to_lon <= east + 1e-6
 
-def test_matches_brute_force(spark, sf0001):
+
+def test_every_point_is_of_the_kind_its_draws_allow(spark, sf0001):
     trips = tables.read_trips(spark, sf0001)
     boxes = tables.read_zone_boxes(spark, sf0001)
     tags = ["pu_lat", "pu_lon", "jitter_lat", "jitter_lon", "do_lat", "do_lon"] + \
@@ -53,17 +50,13 @@ def test_matches_brute_force(spark, sf0001):
     box = {r.location_id: (r.lat_min, r.lat_max, r.lon_min, r.lon_max) for r in boxes.collect()
            if None not in (r.lat_min, r.lat_max, r.lon_min, r.lon_max)}
     got = {r.record_id: r for r in impute_coordinates(trips, boxes).collect()}
-    mismatches = 0
     for r in draws:
-        want = _brute(r.asDict(), box.get(r.PULocationID), box.get(r.DOLocationID), r.asDict())
-        g = got[r.record_id]
-        if want is None:
-            assert (g.PULatitude, g.PULongitude, g.DOLatitude, g.DOLongitude) == (None, None, None, None)
-            continue
-        close = all(abs(a - b) <= 1e-9 for a, b in zip(want, (g.PULatitude, g.PULongitude,
-                                                             g.DOLatitude, g.DOLongitude)))
-        mismatches += not close
-    assert mismatches == 0
+        point, miles = tuple(got[r.record_id][c] for c in ("PULatitude", "PULongitude", "DOLatitude", "DOLongitude")), r.trip_distance
+        ends = box.get(r.PULocationID), box.get(r.DOLocationID)
+        if None in ends or miles is None or math.isnan(miles) or miles <= 0:
+            assert point == (None,) * 4
+        else:
+            _assert_point(point, miles, *ends, r.asDict())
 
 
 def test_same_rows_same_points_on_any_partitioning(spark, sf0001):

@@ -8,7 +8,7 @@ from tripstar.plans import quality, reports
 from .oracle import assert_same, duck
 
 CASES = [
-    (quality.clean_trips, cleaning.CLEAN_TRIPS_SQL),
+    (quality.clean_trips, cleaning.CLEAN_MONTH_SQL),
     (quality.deduplicate_trips, cleaning.DEDUPLICATE_TRIPS_SQL),
     (quality.audit_cleaning, cleaning.AUDIT_CLEANING_SQL),
     (quality.rejected_trip_reasons, cleaning.REJECTED_TRIP_REASONS_SQL),

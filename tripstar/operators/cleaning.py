@@ -104,8 +104,9 @@ def first_failed_rule():
              .when(~F.col("amounts_complete"), F.lit(REJECT_REASONS[2])))
 
 
-# The feed's record key: rows equal in it are copies of one record.
-RECORD_KEY = ("record_id",)
+# The feed's record key: rows equal in it are copies of one record, which a file repeats within itself.
+# With the text column in the key, the rest is numbers and times, and Spark can aggregate by hash.
+RECORD_KEY = ("record_id", "file_month")
 
 
 def deduplicate(df: DataFrame, key: tuple[str, ...] | None = RECORD_KEY) -> DataFrame:
@@ -128,6 +129,7 @@ def deduplicate_with_copies(df: DataFrame, key: tuple[str, ...] | None = RECORD_
     """One row per distinct row plus ``copies``, the rows equal to it."""
     if key is None:
         return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    key = [*key, *(c for c, kind in df.dtypes if kind == "string" and c not in key)]
     others = [c for c in df.columns if c not in key]
     return (df.groupBy(*key)
             .agg(*[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies"))
@@ -178,13 +180,12 @@ def reject_reasons(trips: DataFrame, boxes: DataFrame) -> DataFrame:
     absent, so ``rows`` plus the clean count equals the delivered count.
     """
     distinct = flag_rules(deduplicate_with_copies(normalize_types(trips)), boxes)
-    failed = distinct.where(~F.col("is_clean")).select(
-        "record_id", F.col("file_month").alias("year_month"),
-        first_failed_rule().alias("reason"), F.lit(1).cast("long").alias("rows"))
-    copies = distinct.where(F.col("copies") > 1).select(
-        "record_id", F.col("file_month").alias("year_month"),
-        F.lit(DUPLICATE_REASON).alias("reason"), (F.col("copies") - 1).cast("long").alias("rows"))
-    return failed.unionByName(copies)
+    failed = F.when(~F.col("is_clean"), F.struct(first_failed_rule().alias("reason"),
+                                                 F.lit(1).cast("long").alias("rows")))
+    copies = F.when(F.col("copies") > 1, F.struct(F.lit(DUPLICATE_REASON).alias("reason"),
+                                                  (F.col("copies") - 1).cast("long").alias("rows")))
+    return distinct.select("record_id", F.col("file_month").alias("year_month"),
+                           F.inline(F.array_compact(F.array(failed, copies))))
 
 
 def audit_cleaning(trips: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -295,6 +296,11 @@ WHERE lpep_pickup_datetime < lpep_dropoff_datetime
                        AND lat_max IS NOT NULL AND lon_min IS NOT NULL AND lon_max IS NOT NULL)
 """
 
+# DuckDB reference for the clean trips of the oldest monthly file.
+CLEAN_MONTH_SQL = f"""
+SELECT * FROM ({CLEAN_TRIPS_SQL}) c WHERE year_month = (SELECT min(file_month) FROM trip_records)
+"""
+
 # DuckDB reference: distinct rows with the number of copies of each.
 DEDUPLICATE_TRIPS_SQL = """
 SELECT *, count(*) AS copies FROM trip_records GROUP BY ALL

@@ -9,6 +9,8 @@ plan short and recoverable.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,42 +30,43 @@ def trip_nodes(trips: DataFrame, src: str = "pu_location_id", dst: str = "do_loc
             .where(F.col("node").isNotNull()).distinct())
 
 
-def flow_rank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 300) -> DataFrame:
+def flow_rank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 500) -> DataFrame:
     """PageRank of zones over the trip graph, dangling mass spread evenly.
 
     rank(v) = (1 - d) / N + d * (sum_u rank(u) w(u, v) / W(u) + sum_sinks rank(s) / N).
-    Iterates until the largest change is below ``tol`` (absolute). The rank
-    table is read twice per round, so it is checkpointed every round; that
-    keeps each round's plan the same size.
+    Iterates until no rank changes by more than ``tol`` of itself and raises an
+    error if that takes over ``max_iter`` rounds. Zone-pair counts are computed
+    once; each round is checkpointed, which keeps its plan the same size, and
+    yields the largest change and the next dangling mass in one aggregate.
     """
     spark = trips.sparkSession
     checkpoint_dir(spark)
-    nodes = trip_nodes(trips).checkpoint()
-    n = nodes.count()
+    pairs = (trips.groupBy(F.col("pu_location_id").alias("src"), F.col("do_location_id").alias("dst"))
+             .agg(F.count(F.lit(1)).cast("double").alias("w")).checkpoint())
+    edges = pairs.where(F.col("src") != F.col("dst"))
+    out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
+    rank = (trip_nodes(pairs, "src", "dst").join(out_w, F.col("node") == F.col("src"), "left")
+            .select("node", F.col("src").isNull().alias("sink")).checkpoint())
+    n = rank.count()
     if n == 0:
         return spark.createDataFrame([], "location_id int, rank double")
-    edges = trip_edges(trips)
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
     links = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")).checkpoint()
-    sinks = nodes.join(out_w, nodes["node"] == out_w["src"], "left_anti").select("node").checkpoint()
-    rank = nodes.select("node", F.lit(1.0 / n).alias("rank"))
+    dangling = rank.where("sink").count() / n
+    rank = rank.withColumn("rank", F.lit(1.0 / n))
     for _ in range(max_iter):
-        dangling = sinks.join(rank, "node").agg(F.sum("rank")).first()[0] or 0.0
-        flow = (links.join(rank.withColumnRenamed("node", "src"), "src")
+        flow = (links.join(rank.select(F.col("node").alias("src"), "rank"), "src")
                 .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
-        new = (nodes.join(flow, "node", "left")
-               .select("node", (F.lit((1.0 - damping) / n)
-                                + damping * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n))).alias("rank")))
-        new = new.checkpoint()
-        delta = (new.join(rank.withColumnRenamed("rank", "old"), "node")
-                 .agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0])
-        rank = new
-        if delta is not None and delta < tol:
-            break
-    return rank.select(F.col("node").cast("int").alias("location_id"), "rank")
+        inflow = F.coalesce("inflow", F.lit(0.0)) + dangling / n
+        rank = rank.join(flow, "node", "left").select(
+            "node", "sink", F.col("rank").alias("old"), ((1.0 - damping) / n + damping * inflow).alias("rank")).checkpoint()
+        change, dangling = rank.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")),
+                                    F.coalesce(F.sum(F.when(F.col("sink"), F.col("rank"))), F.lit(0.0))).first()
+        if change < tol:
+            return rank.select(F.col("node").cast("int").alias("location_id"), "rank")
+    raise RuntimeError(f"zone ranks still change by {change:.1e} after {max_iter} rounds")
 
 
-def hop_distance(trips: DataFrame, start: int, max_hops: int = 10_000) -> DataFrame:
+def hop_distance(trips: DataFrame, start: int) -> DataFrame:
     """Fewest trip legs from ``start`` to every zone reachable over driven routes.
 
     Breadth-first search: each round joins the newest frontier to the edges and
@@ -74,7 +77,7 @@ def hop_distance(trips: DataFrame, start: int, max_hops: int = 10_000) -> DataFr
     edges = trip_edges(trips).select("src", "dst").distinct().checkpoint()
     reached = spark.createDataFrame([(int(start), 0)], "node bigint, hops int")
     frontier = reached
-    for hop in range(1, max_hops + 1):
+    for hop in count(1):
         nxt = (frontier.join(edges, frontier["node"] == edges["src"]).select(F.col("dst").alias("node"))
                .distinct().join(reached, "node", "left_anti")
                .select("node", F.lit(hop).alias("hops")).checkpoint())

@@ -111,7 +111,7 @@ def assert_unique_zone_ids(report: DataFrame) -> None:
     bad = report.where((F.col("lookup_rows") > 1) | (F.col("box_rows") > 1)) \
         .select("location_id").limit(20).collect()
     if bad:
-        raise ValueError(f"zone ids repeat in the lookup or the boxes: {[r[0] for r in bad]}")
+        raise ValueError(f"zone ids repeat in the lookup or the boxes, the first of them: {[r[0] for r in bad]}")
 
 
 # DuckDB reference: borough per zone id as the reports use it.

@@ -10,8 +10,9 @@ from tripstar.sources import tables
 
 
 def clean_trips(spark: SparkSession, data_dir: str, file_month: str | None = None) -> DataFrame:
-    """Clean trips of one monthly file, or of every file when none is named."""
-    trips = tables.read_trips(spark, data_dir, file_month)
+    """Clean trips of one monthly file, the oldest when none is named."""
+    month = file_month or tables.earliest_file_month(tables.read_trips(spark, data_dir))
+    trips = tables.read_trips(spark, data_dir, month)
     return cleaning.clean_trips(trips, tables.read_zone_boxes(spark, data_dir))
 
 

@@ -28,8 +28,9 @@ def _month(spark: SparkSession, data_dir: str, year_month: str | None) -> str:
 
 
 def derive_trip_features(spark: SparkSession, data_dir: str, file_month: str | None = None) -> DataFrame:
-    """Duration, kilometres, month-wide trip ids and zone tokens of clean trips."""
-    df = features.derive_features(_clean(spark, data_dir, file_month), geo_key="zone")
+    """Duration, kilometres, month-wide trip ids and zone tokens of one month's clean trips, by default the oldest's."""
+    month = _month(spark, data_dir, file_month)
+    df = features.derive_features(_clean(spark, data_dir, month), geo_key="zone")
     return df.select("record_id", "trip_duration_sec", "trip_distance_km", "trip_id",
                      "start_geo_hash", "end_geo_hash")
 
@@ -318,7 +319,7 @@ SELECT year_month, 'trip_' || strftime(pickup_time, '%Y%m%d') || '_' || trip_num
 FROM n
 """
 
-# DuckDB reference for derive_trip_features over every monthly file.
+# DuckDB reference for derive_trip_features over the oldest monthly file.
 DERIVE_TRIP_FEATURES_SQL = f"""
 WITH n AS (
   SELECT *, row_number() OVER (PARTITION BY year_month
@@ -327,7 +328,7 @@ WITH n AS (
 SELECT record_id, trip_duration_sec, trip_distance_km,
        'trip_' || strftime(pickup_time, '%Y%m%d') || '_' || trip_number AS trip_id,
        'loc_' || pu_location_id AS start_geo_hash, 'loc_' || do_location_id AS end_geo_hash
-FROM n
+FROM n WHERE year_month = (SELECT min(file_month) FROM trip_records)
 """
 
 

@@ -45,11 +45,11 @@ def trip_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) ->
     """The landing folder as a stream of trip rows, with the schema the files carry.
 
     Each monthly delivery lands as its own folder, ``<landing>/<yyyy-MM>/``.
-    The schema is read from the files already landed, so columns the jobs do
-    not use pass through. ``_source_file`` names the file each row came from.
+    The schema joins those of all files already landed, so columns that only
+    some months have pass through. ``_source_file`` names the file each row came from.
     """
     pattern = f"{landing.rstrip('/')}/*"
-    schema = spark.read.parquet(pattern).schema
+    schema = spark.read.option("mergeSchema", "true").parquet(pattern).schema
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(pattern).withColumn("_source_file", F.col("_metadata.file_path")))
 
@@ -63,18 +63,17 @@ def _run(query: StreamingQuery) -> None:
 def land_trip_files(spark: SparkSession, paths: StreamPaths, files_per_batch: int = 1) -> DataFrame:
     """Append each landed monthly file once to the raw layer, stamped with its month.
 
-    The month label is the name of the delivery folder (``yyyy-MM``) and the
-    load time is the batch's; Spark's file sink commits each batch exactly once.
+    The month label is the file's own and the load time is the batch's; Spark's file sink commits each batch exactly once.
     """
     stream = trip_stream(spark, paths.landing, files_per_batch)
     stamped = (stream
-               .withColumn("year_month", F.regexp_extract("_source_file", r"/(\d{4}-\d{2})/[^/]+$", 1))
+               .withColumn("year_month", F.col("file_month"))
                .withColumn("ingestion_timestamp", F.current_timestamp().cast("timestamp_ntz"))
                .drop("_source_file"))
     query = (stamped.writeStream.format("parquet").option("checkpointLocation", paths.checkpoint)
              .partitionBy("year_month").trigger(availableNow=True).start(paths.sink))
     _run(query)
-    return spark.read.parquet(paths.sink)
+    return spark.read.option("mergeSchema", "true").parquet(paths.sink)
 
 
 def distinct_records(stream: DataFrame) -> DataFrame:

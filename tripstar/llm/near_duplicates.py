@@ -102,7 +102,8 @@ def confirm(pairs: DataFrame, texts: DataFrame, similarity: float, shingle_words
     leads = pairs.select("a").distinct().join(texts, F.col("a") == F.col("node")).select(
         F.col("a").alias("_lead"), F.col("text").alias("lead"))
     rows = pairs.join(texts, F.col("b") == F.col("node")).select(F.col("a").alias("_lead"), "a", "b", "text")
-    return map_behind_leads(leads, rows, "_lead", "a long, b long", start, rows_per_block=2_000)
+    return map_behind_leads(leads, rows, "_lead", "a long, b long", start, rows_per_block=2_000,
+                            counted=pairs.select(F.col("a").alias("_lead")))
 
 
 def _stars(keys: DataFrame) -> DataFrame:

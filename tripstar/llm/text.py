@@ -66,7 +66,8 @@ def map_texts(df: DataFrame, inputs: list[str], schema: str, start: Callable[[],
 
 
 def map_behind_leads(leads: DataFrame, rows: DataFrame, key: str, schema: str,
-                     start: Callable[[], Callable[..., list[Any]]], rows_per_block: int = 20_000) -> DataFrame:
+                     start: Callable[[], Callable[..., list[Any]]], rows_per_block: int = 20_000,
+                     counted: DataFrame | None = None) -> DataFrame:
     """Process the rows of each key next to that key's one lead value, however many rows a key has.
 
     ``leads`` has the columns key and lead. The rows of a key are dealt over
@@ -74,10 +75,11 @@ def map_behind_leads(leads: DataFrame, rows: DataFrame, key: str, schema: str,
     front of its rows and streams through a task, so neither a hot key nor a
     large group has to fit into memory. The function from ``start`` gets the
     lead and the columns of ``rows`` as lists, once for each run of rows with
-    the same lead, and returns the columns of ``schema``.
+    the same lead, and returns the columns of ``schema``. ``counted`` may give
+    the same keys as often as ``rows`` does, if it is cheaper to count.
     """
     payload = [c for c in rows.columns if c != key]
-    sizes = rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / rows_per_block).alias("_blocks"))
+    sizes = (rows if counted is None else counted).groupBy(key).agg(F.ceil(F.count(F.lit(1)) / rows_per_block).alias("_blocks"))
     dealt = rows.join(sizes, key).select(
         key, F.pmod(F.xxhash64(*payload), "_blocks").alias("_block"), F.lit(1).alias("_role"),
         F.lit(None).cast(leads.schema["lead"].dataType).alias("lead"), *payload)

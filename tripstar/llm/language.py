@@ -85,10 +85,10 @@ class LanguageModel:
 def learn_languages(docs: DataFrame, training: DataFrame, most_rows: int = MOST_ROWS) -> LanguageModel:
     """Fit on at most about ``most_rows`` rows of ``training`` (doc_id, label), evenly from all languages."""
     features, names = training_rows(docs, training, most_rows,
-                                    lambda: lambda texts: [character_profile(t).tobytes() for t in texts])
+                                    lambda: lambda texts: [character_profile(t).astype(np.float16).tobytes() for t in texts])
     if not features:
         return LanguageModel([], np.zeros((0, 0)), np.zeros((0, 0)), np.zeros((0, 0)))
-    return LanguageModel.fit(np.array([np.frombuffer(f, np.float32) for f in features]), names)
+    return LanguageModel.fit(np.array([np.frombuffer(f, np.float16) for f in features]), names)
 
 
 def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -59,6 +59,16 @@ def test_keyed_totals_replay_is_ignored(spark, paths):
     assert got == {"a": (11, 9), "b": (2, 7), None: (3, 1)}
 
 
+def test_keyed_totals_survive_a_merge_that_stopped(spark, paths):
+    totals = KeyedTotals(paths.sink, ["k"], ["n"], ["t"], "p")
+    schema = "k string, n long, t long, p string"
+    totals.merge(spark.createDataFrame([("a", 1, 5, "x"), ("b", 2, 7, "x"), ("c", 3, 1, "y")], schema), 0)
+    # Made-up remains of a batch that stopped while it wrote: one of two keys, in one partition.
+    spark.createDataFrame([("a", 11, 9, "x")], schema).write.partitionBy("p").parquet(f"{paths.sink}/batch_id=1")
+    totals.merge(spark.createDataFrame([("a", 10, 9, "x"), ("d", 4, 2, "y")], schema), 1)
+    assert {r.k: (r.n, r.t) for r in totals.read(spark).collect()} == {"a": (11, 9), "b": (2, 7), "c": (3, 1), "d": (4, 2)}
+
+
 def test_hourly_windows_equal_batch(spark, sf0001, paths):
     boxes = tables.read_zone_boxes(spark, sf0001)
     _land(spark, sf0001, paths.landing, tables.file_months(tables.read_trips(spark, sf0001)))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.operators import analytics, cleaning, features, routes, zones
+from tripstar.session import saved
 from tripstar.sources import tables
 
 
@@ -350,7 +351,7 @@ def zone_hop_distance(spark: SparkSession, data_dir: str, start: int | None = No
 
 def _measured_all(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     trips = tables.read_trips(spark, data_dir)
-    return clean_with_measures(spark, data_dir), tables.latest_file_month(trips)
+    return saved(clean_with_measures(spark, data_dir), "measured-trips"), tables.latest_file_month(trips)
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,7 +378,7 @@ def zone_hour_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips scored by how unusual their amount is; the top 1% flagged."""
     from tripstar.operators.learning import fare_anomalies
-    return fare_anomalies(clean_with_measures(spark, data_dir))
+    return fare_anomalies(saved(clean_with_measures(spark, data_dir), "measured-trips"))
 
 # DuckDB reference for busiest_hours_per_zone (ties at the cut go to the earlier hour).
 BUSIEST_HOURS_PER_ZONE_SQL = f"""

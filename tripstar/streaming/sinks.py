@@ -1,17 +1,15 @@
 """Exactly-once sinks for ``foreachBatch``.
 
 Spark replays a micro-batch with the same id and the same rows after a
-restart. A batch sink therefore writes to a folder named by the batch id
-(a replay overwrites it), and a keyed sink stamps every row it changes with
-the batch id, so a replayed batch skips the keys it already merged.
+restart. Every sink therefore writes to a folder named by the batch id, which
+a replay overwrites, and never changes what earlier batches wrote.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from tripstar.session import checkpoint_dir
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -20,23 +18,24 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """All batches written so far (an empty frame before the first)."""
+    """All batches written so far (an empty frame before the first), with the columns of ``schema``."""
+    empty = spark.createDataFrame([], schema)
     try:
-        return spark.read.schema(schema).parquet(path).drop("batch_id")
+        return spark.read.schema(empty.schema).parquet(path).select(*empty.columns)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
+            return empty
         raise
 
 
 class KeyedTotals:
     """A keyed table of running sums, counts and maxima, merged per micro-batch.
 
-    The table lives under ``path`` partitioned by ``partition_by``; a batch
-    rewrites only the partitions it touches (dynamic partition overwrite), so
-    the cost of a batch follows its own size, not the table's. The merged
-    partitions are first checkpointed to the shared checkpoint folder, which
-    cuts the plan's link to the files about to be replaced.
+    A batch merges the partitions that it touches with what they held before and
+    writes them to its own folder; a partition's newest folder counts. So the
+    cost of a batch follows its own size, and one that stops half-way loses
+    nothing: its replay starts from the folders of earlier batches again.
+    ``partition_by`` must follow from the keys.
     """
 
     def __init__(self, path: str, keys: list[str], sums: list[str], maxes: list[str], partition_by: str):
@@ -46,46 +45,23 @@ class KeyedTotals:
         self.maxes = maxes
         self.partition_by = partition_by
 
-    def _current(self, spark: SparkSession, schema) -> DataFrame:
-        try:
-            return spark.read.schema(schema).parquet(self.path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return spark.createDataFrame([], schema)
-            raise
+    def _newest(self, table: DataFrame) -> DataFrame:
+        """The rows of each partition's newest batch."""
+        newest = table.groupBy(self.partition_by).agg(F.max("batch_id").alias("batch_id"))
+        return table.join(newest, [self.partition_by, "batch_id"], "left_semi").drop("batch_id")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Add one micro-batch of partial totals (already grouped by the keys)."""
-        spark = batch.sparkSession
-        checkpoint_dir(spark)
-        incoming = batch.withColumn("last_batch_id", F.lit(int(batch_id)).cast("long"))
-        schema = incoming.schema
-        names = schema.fieldNames()
+        incoming = batch.persist()
+        schema = StructType([*incoming.schema.fields, StructField("batch_id", LongType())])
+        earlier = read_batches(batch.sparkSession, self.path, schema).where(F.col("batch_id") < int(batch_id))
         touched = incoming.select(self.partition_by).distinct()
-        current = self._current(spark, schema).join(touched, self.partition_by, "left_semi")
-        cur = current.select(*[F.col(c).alias(f"_cur_{c}") for c in names])
-        inc = incoming.select(*[F.col(c).alias(f"_in_{c}") for c in names])
-        on = None
-        for k in self.keys:
-            cond = F.col(f"_cur_{k}").eqNullSafe(F.col(f"_in_{k}"))
-            on = cond if on is None else on & cond
-        merged = cur.join(inc, on, "full")
-        fresh = F.col("_in_last_batch_id").isNotNull() & (
-            F.col("_cur_last_batch_id").isNull() | (F.col("_cur_last_batch_id") < F.col("_in_last_batch_id")))
-        out = {}
-        for c in names:
-            cur_c, in_c = F.col(f"_cur_{c}"), F.col(f"_in_{c}")
-            if c in self.sums:
-                out[c] = F.when(fresh, F.coalesce(cur_c, F.lit(0)) + in_c).otherwise(cur_c)
-            elif c in self.maxes:
-                out[c] = F.when(fresh, F.greatest(cur_c, in_c)).otherwise(cur_c)
-            elif c == "last_batch_id":
-                out[c] = F.when(fresh, in_c).otherwise(cur_c)
-            else:
-                out[c] = F.coalesce(cur_c, in_c)
-        result = merged.select(*[v.alias(k) for k, v in out.items()]).checkpoint(eager=True)
-        (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.partition_by).parquet(self.path))
+        current = self._newest(earlier.join(touched, self.partition_by, "left_semi"))
+        merged = current.unionByName(incoming).groupBy(*dict.fromkeys([*self.keys, self.partition_by])).agg(
+            *(F.sum(c).alias(c) for c in self.sums), *(F.max(c).alias(c) for c in self.maxes))
+        (merged.write.mode("overwrite").partitionBy(self.partition_by)
+         .parquet(f"{self.path}/batch_id={int(batch_id)}"))
+        incoming.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop("last_batch_id")
+        return self._newest(spark.read.parquet(self.path))

@@ -36,8 +36,7 @@ class StreamPaths:
 
 def _use_rocksdb(spark: SparkSession) -> None:
     key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+    if not spark.conf.get(key, None):
         spark.conf.set(key, ROCKSDB)
 
 
@@ -92,13 +91,13 @@ def dedup_trips(spark: SparkSession, paths: StreamPaths, files_per_batch: int =
 
 
 def clean_stream(stream: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Re-deliveries dropped, cleaning rules applied, rows shaped as clean trips.
+    """Cleaning rules applied, re-deliveries dropped, rows shaped as clean trips.
 
     The zone-box check is a stream-static semi join against a table bounded
-    by the number of zones.
+    by the number of zones. Rejected rows never enter the state of seen ids.
     """
-    rows = distinct_records(cleaning.normalize_types(stream))
-    return cleaning.project_clean(cleaning.keep_clean_rows(rows, boxes))
+    rows = cleaning.keep_clean_rows(cleaning.normalize_types(stream), boxes)
+    return cleaning.project_clean(distinct_records(rows))
 
 
 def clean_trips_stream(spark: SparkSession, paths: StreamPaths, boxes: DataFrame,
@@ -207,6 +206,7 @@ def late_row_quarantine(spark: SparkSession, paths: StreamPaths, main_sink: str,
     side_schema = "record_id bigint, file_month string, pickup_time timestamp_ntz, reason string"
 
     def route(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         write_batch(batch, main_sink, batch_id)
         start = F.to_timestamp_ntz(F.concat(F.col("file_month"), F.lit("-01 00:00:00")))
         nxt = F.add_months(start, 1).cast("timestamp_ntz")
@@ -216,6 +216,7 @@ def late_row_quarantine(spark: SparkSession, paths: StreamPaths, main_sink: str,
                 .select("record_id", "file_month", F.col(PICKUP).alias("pickup_time"), reason.alias("reason"))
                 .where(F.col("reason").isNotNull()))
         write_batch(late, paths.sink, batch_id)
+        batch.unpersist()
 
     query = (stream.writeStream.foreachBatch(route).option("checkpointLocation", paths.checkpoint)
              .trigger(availableNow=True).start())

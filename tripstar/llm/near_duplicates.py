@@ -132,21 +132,26 @@ def common_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
         "node", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("n_common"))
 
 
-def _open_pairs(members: DataFrame, similarity: float) -> DataFrame:
+def _open_pairs(members: DataFrame, bands: DataFrame, similarity: float) -> DataFrame:
     """Pairs of a bucket's members (key, node, n_shingles, n_common, label) that may still join two groups.
 
     Their labels differ, and they could reach the similarity if they shared
-    all shingles that either has in common with anything.
+    all shingles that either has in common with anything. Copies close to each
+    other meet in many buckets; by their ``bands`` (node, bands), a pair comes
+    from the first of these only, and once.
     """
     groups = members.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n"))
     main = groups.groupBy("key").agg(F.max(F.struct("n", "label")).alias("main"), F.count(F.lit(1)).alias("labels"))
-    mixed = members.join(main.where("labels > 1").select("key", F.col("main.label").alias("main")), "key")
+    mixed = (members.join(main.where("labels > 1").select("key", F.col("main.label").alias("main")), "key")
+             .join(bands, "node"))
     few = mixed.where("label <> main").select("key", F.col("node").alias("x"), F.col("label").alias("xl"),
-                                              F.col("n_shingles").alias("xn"), F.col("n_common").alias("xc"))
+                                              F.col("n_shingles").alias("xn"), F.col("n_common").alias("xc"),
+                                              F.col("bands").alias("xb"))
     shared = F.least("xc", "n_common")
     return few.join(mixed, "key").where(
-        (F.col("xl") != F.col("label"))
+        (F.col("xl") != F.col("label")) & ((F.col("label") == F.col("main")) | (F.col("x") < F.col("node")))
         & (100 * shared >= round(100 * similarity) * (F.col("xn") + F.col("n_shingles") - shared))
+        & (F.element_at(F.array_intersect("xb", "bands"), 1) == F.col("key"))
     ).select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b"))
 
 
@@ -189,9 +194,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, shingle_word
 
     label = F.coalesce("label", "node").alias("label")
     left = _open_pairs(members.join(labels, "node", "left")
-                       .select("key", "node", "n_shingles", "n_common", label), similarity)
+                       .select("key", "node", "n_shingles", "n_common", label), sizes.select("node", "bands"), similarity)
     done = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    left = stored(left.distinct().join(done, ["a", "b"], "leftanti"), "pairs")
+    left = stored(left.join(done, ["a", "b"], "leftanti"), "pairs")
     more = stored(confirm(left, texts, similarity, shingle_words), "links")
     if not more.isEmpty():
         labels = connected_components(links.unionByName(more))

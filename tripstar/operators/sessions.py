@@ -12,9 +12,12 @@ def _gap_at_least(later, earlier, gap_micros: int):
     return epoch_micros(later) - epoch_micros(earlier) >= F.lit(gap_micros)
 
 
-def activity_sessions(events: DataFrame, key: str, ts: str, gap_minutes: int = 30) -> DataFrame:
+def activity_sessions(events: DataFrame, key: str, ts: str, gap_minutes: int = 30,
+                      joins_at_gap: bool = False) -> DataFrame:
     """Group each key's events into sessions; a gap of ``gap_minutes`` or more splits them.
 
+    With ``joins_at_gap``, only a longer gap does.
+
     Output per session: the key, ``session_start`` (first event),
     ``session_end`` (last event + gap) and ``trips`` (events in it).
 
@@ -24,7 +27,7 @@ def activity_sessions(events: DataFrame, key: str, ts: str, gap_minutes: int = 3
     joining the previous one when it starts less than the gap after the
     previous piece's last event.
     """
-    gap = gap_minutes * 60 * 1_000_000
+    gap = gap_minutes * 60 * 1_000_000 + int(joins_at_gap)
     e = events.where(F.col(key).isNotNull() & F.col(ts).isNotNull()) \
         .withColumn("_bucket", truncate(ts, "hour"))
     w = Window.partitionBy(key, "_bucket").orderBy(ts)

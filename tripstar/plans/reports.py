@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.operators import analytics, cleaning, features, routes, zones
+from tripstar.operators import analytics, charges, cleaning, features, fleet, routes, zones
 from tripstar.session import saved
 from tripstar.sources import tables
 
@@ -103,6 +103,26 @@ def revenue_by_borough_payment(spark: SparkSession, data_dir: str) -> DataFrame:
         analytics.payment_names(spark))
 
 
+def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most trips under way at once and hours driven per date, to size the fleet."""
+    return fleet.peak_trips_under_way(_clean(spark, data_dir))
+
+
+def zone_dwell_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time between a drop-off in a zone and the next pickup there, to show idle supply."""
+    return fleet.zone_dwell_gaps(_clean(spark, data_dir))
+
+
+def shared_ride_pairs(spark: SparkSession, data_dir: str, wait_minutes: int = 5) -> DataFrame:
+    """Trips per zone-to-zone route that could have shared a vehicle."""
+    return fleet.shared_ride_pairs(_clean(spark, data_dir), wait_minutes)
+
+
+def monthly_charge_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charges per month by component, refunds included."""
+    return charges.monthly_charge_statement(tables.read_trips(spark, data_dir), tables.read_zone_boxes(spark, data_dir))
+
+
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.approx_distinct_routes(_clean(spark, data_dir))
 

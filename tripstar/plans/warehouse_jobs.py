@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripstar.functions.geo import add_cell_center
 from tripstar.functions.timeparts import time_key, to_second
-from tripstar.operators import features, routes, star, storage, zones
+from tripstar.operators import cleaning, features, routes, star, storage, zones
 from tripstar.operators.imputation import dropoff_branch_mix as branch_mix
 from tripstar.operators.imputation import impute_coordinates as impute
 from tripstar.plans import loads
@@ -49,6 +49,22 @@ def validate_trip_month(spark: SparkSession, data_dir: str, year_month: str | No
     return loads.validate_trip_month(spark, lake, month)
 
 
+def clean_enriched_month(spark: SparkSession, data_dir: str, year_month: str | None = None,
+                         required: list[str] | None = None, lake: loads.Lake | None = None) -> DataFrame:
+    """Rows of an enriched month with coordinates in range, ordered times, a distance and no gaps.
+
+    ``required`` names the delivered columns that must be filled, by default
+    all but ``ehail_fee``, which the feed leaves empty.
+    """
+    month = year_month or _first_month(spark, data_dir)
+    delivered = tables.read_trips(spark, data_dir).columns
+    enriched = loads.ingest_trip_month(spark, data_dir, loads.first_day_after(month), _lake(spark, lake))
+    kept = cleaning.filter_valid_coordinates(enriched).where(cleaning.ordered_times() & cleaning.positive_distance())
+    kept = cleaning.drop_incomplete(kept, [c for c in delivered if c != "ehail_fee"] if required is None else required)
+    return (cleaning.deduplicate(kept).withColumn("payment_type", F.expr("try_cast(payment_type as int)"))
+            .select(*delivered, "year_month", "PULatitude", "PULongitude", "DOLatitude", "DOLongitude"))
+
+
 def stage_trip_month(spark: SparkSession, data_dir: str, year_month: str | None = None,
                      lake: loads.Lake | None = None) -> DataFrame:
     """Ingest and stage one month; return its staging rows."""

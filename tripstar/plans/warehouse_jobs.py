@@ -17,6 +17,7 @@ from tripstar.operators.imputation import dropoff_branch_mix as branch_mix
 from tripstar.operators.imputation import impute_coordinates as impute
 from tripstar.plans import loads
 from tripstar.plans.reports import _BOROUGH, _CLEAN, _FIRST_MONTH, _MEASURED, clean_with_measures
+from tripstar.session import saved
 from tripstar.sources import tables
 
 
@@ -113,6 +114,18 @@ def storage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.storage_report(tables.read_lake_listing(spark, data_dir))
 
 
+def refresh_stale_months(spark: SparkSession, data_dir: str, lake: loads.Lake | None = None) -> DataFrame:
+    """Reload the months whose warehouse data is older than their files, oldest first.
+
+    Other months are left alone. Returns every month's state before the reloads.
+    """
+    lake = _lake(spark, lake)
+    found = saved(storage.month_status(tables.read_lake_listing(spark, data_dir)), "month-status")
+    for row in found.where("status = 'stale'").orderBy("year_month").collect():
+        loads.run_month(spark, data_dir, loads.first_day_after(row["year_month"]), lake)
+    return found
+
+
 def impute_coordinates(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Imputed pickup and drop-off points of every delivered row."""
     trips = tables.read_trips(spark, data_dir)

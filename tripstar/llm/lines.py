@@ -181,7 +181,7 @@ class LineIndex:
                 for text, gone in zip(texts, keys, strict=True):
                     lines, gone = (text or "").split("\n"), set(gone or ())
                     left = [x for x in lines if _key(_strip(x.encode().lower())) not in gone] if gone else lines
-                    if len(text or "") - sum(map(len, left)) - len(left) + 1 > most_lost * len(text or ""):
+                    if len(text or "") - len("\n".join(left)) > most_lost * len(text or ""):
                         left = lines
                     for column, value in zip(out, ("\n".join(left), len(lines), len(lines) - len(left)), strict=True):
                         column.append(value)

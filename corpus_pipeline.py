@@ -31,7 +31,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_frequent_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take out lines that ten or more documents share, unless most of a document consists of them."""
+    """Take out lines that ten or more documents share; where they are most of a text, only those known from other texts."""
     cleaned = LineIndex.build(docs).clean(docs, most_lost=0.5)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -172,26 +172,47 @@ class LineIndex:
         """``docs`` with their frequent lines taken out of text, and n_lines (before) and n_dropped.
 
         A document that would lose more than the share ``most_lost`` of its
-        characters stays as it is: it is a copy of whole documents and left to
-        near-duplicate removal. Columns of docs with the new names are replaced.
+        characters may be a copy of whole documents. It loses only the lines
+        that at least ``min_docs`` documents within that share lose too.
+        Columns of docs with the new names are replaced.
         """
         def start():
             def kept(texts: list[str | None], keys: list[list[bytes] | None]) -> list[list]:
                 out: list[list] = [[], [], []]
                 for text, gone in zip(texts, keys, strict=True):
-                    lines, gone = (text or "").split("\n"), set(gone or ())
-                    left = [x for x in lines if _key(_strip(x.encode().lower())) not in gone] if gone else lines
-                    if len(text or "") - len("\n".join(left)) > most_lost * len(text or ""):
-                        left = lines
-                    for column, value in zip(out, ("\n".join(left), len(lines), len(lines) - len(left)), strict=True):
+                    n_lines, left = (text or "").count("\n") + 1, _without(text or "", gone)
+                    for column, value in zip(out, ("\n".join(left), n_lines, n_lines - len(left)), strict=True):
                         column.append(value)
                 return out
             return kept
 
-        joined = docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(self.frequent_lines(docs), "_row", "left")
+        gone = self.frequent_lines(docs)
+        if most_lost < 1:
+            gone = self._spare_copies(docs, gone, most_lost)
+        joined = docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(gone, "_row", "left")
         cleaned = map_texts(joined, ["text", "_keys"], "text string, n_lines long, n_dropped long", start, docs.columns)
         return cleaned.select(*(c for c in docs.columns if c not in ("n_lines", "n_dropped")), "n_lines", "n_dropped")
 
+    def _spare_copies(self, docs: DataFrame, gone: DataFrame, most_lost: float) -> DataFrame:
+        """``gone`` without the lines that too few documents lose within the share ``most_lost``, where more would go."""
+        def start():
+            return lambda texts, keys: [[len(t) - len("\n".join(_without(t, k))) > most_lost * len(t)
+                                         for t, k in zip(texts, keys, strict=True)]]
+
+        rows = docs.select(F.xxhash64("doc_id", "text").alias("_row"), "text").join(gone, "_row")
+        losses = stored(map_texts(rows, ["text", "_keys"], "over boolean", start, ["_row", "_keys"]), "line-losses")
+        lines = losses.select("_row", "over", F.explode("_keys").alias("key"))
+        known = lines.where("NOT over").groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(
+            F.col("n") >= self.min_docs).select("key", F.lit(True).alias("known"))
+        return lines.join(known, "key", "left").where("NOT over OR known").groupBy("_row").agg(
+            F.collect_set("key").alias("_keys"))
+
+
+def _without(text: str, gone: list[bytes] | None) -> list[str]:
+    """The lines of a text whose keys are not in ``gone``."""
+    lines, gone = text.split("\n"), set(gone or ())
+    return [x for x in lines if _key(_strip(x.encode().lower())) not in gone] if gone else lines
+
 
 def _shard(shards: int) -> F.Column:
     return F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from tripstar.llm.text import read_documents, stored
 
-# Positions of a window that count, after the first one.
-MASKS = ((1, 3, 4, 6), (2, 3, 5, 7))
-SPAN = 8
+# Positions of a window that count, after the first one. However the replaced words lie in a stretch that
+# still counts as an overlap, at least one mask finds a place there without any of them.
+MASKS = ((1, 2, 4), (3, 4, 5), (1, 3, 6))
+SHORTEST = 8
 STRETCH = 12
 SHARE = 0.75
 MOST_BROADCAST = 2_000_000
@@ -30,18 +31,20 @@ def word_hashes(text: Column) -> Column:
 
 
 def windows(words: str) -> Column:
-    """For each start of a window in an array column, its hashes under all masks; fewer words than a window give none."""
+    """For each start of a window in an array column, its hashes under all masks; null where a mask passes the end."""
     def hashes(first: Column, i: Column) -> Column:
-        return F.array(*(F.xxhash64(F.lit(m), first, *(F.get(F.col(words), i + k) for k in mask))
+        return F.array(*(F.when(i + mask[-1] < F.size(words),
+                                F.xxhash64(F.lit(m), first, *(F.get(F.col(words), i + k) for k in mask)))
                          for m, mask in enumerate(MASKS)))
 
-    return F.transform(F.slice(words, 1, F.greatest(F.size(words) - (SPAN - 1), F.lit(0))), hashes)
+    shortest = min(mask[-1] for mask in MASKS)
+    return F.transform(F.slice(words, 1, F.greatest(F.size(words) - shortest, F.lit(0))), hashes)
 
 
 def hashed_windows(table: DataFrame, key: str) -> DataFrame:
     """All masked windows of the array column words: key, place, hash."""
     return table.select(key, F.posexplode(windows("words")).alias("place", "hashes")).select(
-        key, "place", F.explode("hashes").alias("hash"))
+        key, "place", F.explode("hashes").alias("hash")).where("hash IS NOT NULL")
 
 
 def find_overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -55,6 +58,7 @@ def find_overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
     items and rows are all reported; empty tables give no overlaps.
     """
     items = stored(items.select("item_id", word_hashes(F.col("text")).alias("words"))
+                   .where(F.size("words") >= SHORTEST)
                    .select(F.monotonically_increasing_id().alias("_item"), "*"), "benchmark-words")
     seeds = stored(hashed_windows(items, "_item").select("_item", "hash", F.col("place").alias("item_place")),
                    "benchmark-windows")

@@ -132,17 +132,18 @@ def find_repeats(docs: DataFrame, length: int) -> DataFrame:
     (from 0) occurs at another place too. ``docs`` has doc_id, _row and text.
     """
     anchors = stored(find_anchors(docs, length), "anchors")
-    contexts = anchors.groupBy("anchor", "context").agg(F.count(F.lit(1)).alias("n"))
-    met = contexts.groupBy("anchor").agg(F.count(F.lit(1)).alias("contexts"), F.sum("n").alias("total")).where("total > 1")
-    shared = contexts.join(met, "anchor").select("anchor", "context", "n", (F.col("contexts") > 1).alias("differ"))
-    hits = stored(anchors.join(shared, ["anchor", "context"]), "anchor-hits")
-    whole = hits.where("n > 1").select("doc_id", "_row", "first", "last")
-
-    # Contexts of their own meet each other, and one of each group of equal contexts.
-    differ = hits.where("differ")
-    meet = differ.where("n = 1").unionByName(differ.where("n > 1").dropDuplicates(["anchor", "context"]))
-    stretches = stored(extend_anchors(meet.select("doc_id", "_row", "first", "last", "anchor", (F.col("n") == 1).alias("lone")),
-                                      docs, length), "extended-anchors")
+    # Written first, so that the join can split the rows of an anchor that very many documents have.
+    met = stored(anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("context") < F.max("context")).alias("differ"))
+                 .where("n > 1").drop("n"), "repeated-anchors")
+    hits = stored(anchors.join(met, "anchor"), "anchor-hits")
+
+    # Equal contexts are repeated as a whole. Those of their own meet each other, and one of each group of equal ones.
+    contexts = stored(hits.where("differ").groupBy("anchor", "context").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "_row", "first", "last")).alias("place")), "anchor-contexts")
+    equal = hits.where("differ").join(contexts.where("n > 1"), ["anchor", "context"], "leftsemi")
+    whole = hits.where("NOT differ").unionByName(equal).select("doc_id", "_row", "first", "last")
+    stretches = stored(extend_anchors(contexts.select("place.*", "anchor", (F.col("n") == 1).alias("lone")), docs, length),
+                       "extended-anchors")
     place = F.xxhash64("doc_id", "_row", "start")
     again = stretches.groupBy("anchor", "key").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b")
     part = stretches.where("lone").join(again, ["anchor", "key"], "leftsemi")

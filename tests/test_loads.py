@@ -1,13 +1,14 @@
 """Warehouse loads: reloads, partial loads and months that do not touch each other."""
 
+import datetime as dt
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from tripstar.plans import loads
-from tripstar.plans.quality import clean_trips
-from tripstar.sources import tables
+from tripstar.operators import cleaning, star
+from tripstar.sources import landing, tables, warehouse
 
 
 def _counts(spark, lake, table):
@@ -24,7 +25,8 @@ def _no_repeats(spark, lake):
 
 @pytest.fixture(scope="module")
 def clean_counts(spark, sf0001):
-    return {r[0]: r[1] for r in clean_trips(spark, sf0001).groupBy("year_month").count().collect()}
+    clean = cleaning.clean_trips(tables.read_trips(spark, sf0001), tables.read_zone_boxes(spark, sf0001))
+    return {r[0]: r[1] for r in clean.groupBy("year_month").count().collect()}
 
 
 def test_reload_changes_nothing(spark, sf0001, clean_counts):
@@ -85,3 +87,52 @@ def test_rebuilt_catalog_finds_every_month(spark, sf0001, clean_counts):
     assert _counts(spark, again, "staging_trips") == want
     assert _counts(spark, again, "fact_trip") == want
     _no_repeats(spark, again)
+
+
+def test_stopped_write_leaves_the_old_month_readable(spark, sf0001, clean_counts):
+    lake = loads.new_lake(spark, "test-lake")
+    loads.run_month(spark, sf0001, "2024-02-01", lake)
+    fact, want = lake.table("fact_trip"), clean_counts["2024-01"]
+    # Made-up failure in the middle of the month's rows.
+    torn = spark.table(fact).withColumn("total_amount", F.when(
+        F.col("trip_id").endswith("_7"), F.raise_error("stopped").cast("double")).otherwise(F.col("total_amount")))
+    with pytest.raises(Exception, match="stopped"):
+        warehouse.overwrite_month(torn, fact, "2024-01", lake.folder("fact_trip"))
+    with pytest.raises(Exception, match="stopped"):
+        landing.write_layer(torn, lake.root, "staging", "2024-01")
+    assert spark.table(fact).count() == want
+    assert landing.read_layer(spark, lake.root, "staging", "2024-01").count() == want
+    again = loads.Lake(root=lake.root, db=lake.db + "_again")
+    loads.prepare_warehouse(spark, again)
+    assert _counts(spark, again, "fact_trip") == _counts(spark, again, "staging_trips") == {"2024-01": want}
+
+
+def test_readers_keep_the_month_they_started_with(spark, sf0001, clean_counts):
+    lake = loads.new_lake(spark, "test-lake")
+    loads.run_month(spark, sf0001, "2024-02-01", lake)
+    reader = landing.read_layer(spark, lake.root, "staging", "2024-01")
+    landing.write_layer(reader.limit(3), lake.root, "staging", "2024-01")
+    assert reader.count() == clean_counts["2024-01"]
+    assert landing.read_layer(spark, lake.root, "staging", "2024-01").count() == 3
+
+
+def test_new_members_are_sought_in_the_months_of_the_batch_only(spark, sf0001):
+    lake = loads.new_lake(spark, "test-lake")
+    loads.prepare_warehouse(spark, lake)
+    times = "start_time timestamp_ntz, pu_location_id int, do_location_id int, start_geo_hash string, end_geo_hash string"
+
+    def trips(*days):
+        """Made-up trips that start at noon of these days."""
+        return spark.createDataFrame([(dt.datetime.fromisoformat(d + "T12:00:00"), 1, 2, "loc_1", "loc_2") for d in days], times)
+
+    lookup = tables.read_zone_lookup(spark, sf0001)
+    assert loads.append_members(spark, lake, trips("2024-01-05", "2024-01-06", "2023-12-31", "2009-01-01"), lookup) == (4, 2)
+    # The next file repeats a late row of December and brings another one.
+    late = trips("2024-02-01", "2023-12-31", "2023-12-30")
+    assert loads.append_members(spark, lake, late, lookup) == (2, 0)
+    assert loads.append_members(spark, lake, late, lookup) == (0, 0)
+    members = spark.table(lake.table("dim_time"))
+    assert members.count() == members.select("time_id").distinct().count() == 6
+    missing = warehouse.missing_members(star.build_dim_time(late), lake.table("dim_time"), ["time_id"], star.pickup_months(late))
+    scan = next(x for x in missing._jdf.queryExecution().executedPlan().toString().splitlines() if "PartitionFilters" in x)
+    assert "year#" in scan.split("PartitionFilters: [")[1].split("]")[0]

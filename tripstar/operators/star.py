@@ -47,6 +47,11 @@ def build_dim_time(staged: DataFrame, time_col: str = "start_time") -> DataFrame
                           *[parts[c].cast("int").alias(c) for c in DIM_TIME_COLUMNS[2:]])
 
 
+def pickup_months(staged: DataFrame, time_col: str = "start_time") -> DataFrame:
+    """The calendar months of the pickups, as the time dimension is partitioned."""
+    return staged.select(F.year(time_col).alias("year"), F.month(time_col).alias("month")).distinct()
+
+
 def endpoints(staged: DataFrame) -> DataFrame:
     """Distinct (zone id, location code) at either end of the staged trips.
 

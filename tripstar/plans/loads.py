@@ -21,14 +21,18 @@ from pyspark.sql import functions as F
 from tripstar.operators import analytics, cleaning, features, routes, star, storage, validation, zones
 from tripstar.operators.imputation import impute_coordinates
 from tripstar.session import fresh_folder
-from tripstar.sources import landing, tables, warehouse
+from tripstar.sources import landing, tables, versions, warehouse
 
 log = logging.getLogger(__name__)
 
 
 @dataclass
 class Lake:
-    """Where one warehouse lives: a lake root and the catalog database name."""
+    """Where one warehouse lives: a lake root and the catalog database name.
+
+    ``geo_key`` says what places a trip end: the ``geohash`` cell of its imputed
+    point, or the ``zone`` alone.
+    """
 
     root: str
     db: str = "trip_dw"
@@ -39,9 +43,9 @@ class Lake:
     def table(self, name: str) -> str:
         return f"{self.db}.{name}"
 
-    @property
-    def warehouse(self) -> str:
-        return landing.warehouse_path(self.root)
+    def folder(self, name: str) -> str:
+        """Where a warehouse table keeps its files."""
+        return f"{landing.warehouse_path(self.root)}/{name}"
 
 
 def new_lake(spark: SparkSession, label: str = "lake") -> Lake:
@@ -65,8 +69,7 @@ def first_day_after(year_month: str) -> dt.date:
 def _report(spark: SparkSession, lake: Lake, name: str, df: DataFrame, year_month: str | None) -> DataFrame:
     """Keep a small report as Parquet under the lake and return it as read back."""
     path = f"{lake.root}/reports/{name}" + (f"/year_month={year_month}" if year_month else "")
-    df.write.mode("overwrite").parquet(path)
-    out = spark.read.parquet(path)
+    out = spark.read.parquet(versions.write(df, path))
     lake.reports[(name, year_month)] = out
     return out
 
@@ -148,7 +151,7 @@ def stage_trip_month(spark: SparkSession, data_dir: str, lake: Lake, year_month:
     # One write serves both: the month's staging folder becomes the staging
     # table's partition for that month.
     path = landing.write_layer(staged.drop("year_month"), lake.root, "staging", year_month)
-    warehouse.attach_month(spark, lake.table("staging_trips"), year_month, path)
+    warehouse.attach(spark, lake.table("staging_trips"), {"year_month": year_month}, path)
     staged = warehouse.read_month(spark, lake.table("staging_trips"), year_month)
     _report(spark, lake, "audit_cleaning",
             cleaning.audit_cleaning(enriched.drop("ingestion_timestamp", "year_month", "PULatitude",
@@ -159,6 +162,15 @@ def stage_trip_month(spark: SparkSession, data_dir: str, lake: Lake, year_month:
     return staged
 
 
+def append_members(spark: SparkSession, lake: Lake, staged: DataFrame, lookup: DataFrame) -> tuple[int, int]:
+    """Store the time and location members of staged trips that are not stored yet; return how many of each."""
+    times = warehouse.append_new(star.build_dim_time(staged), lake.table("dim_time"), ["time_id"],
+                                 parts=star.pickup_months(staged))
+    locations = warehouse.append_new(star.build_dim_location(staged, lookup), lake.table("dim_location"),
+                                     ["location_id", "geo_hash"])
+    return times, locations
+
+
 def model_trip_month(spark: SparkSession, data_dir: str, lake: Lake, year_month: str) -> DataFrame:
     """Load the staged month into the star schema and report on it.
 
@@ -169,12 +181,10 @@ def model_trip_month(spark: SparkSession, data_dir: str, lake: Lake, year_month:
     """
     staged = warehouse.read_month(spark, lake.table("staging_trips"), year_month)
     lookup = tables.read_zone_lookup(spark, data_dir)
-    added_times = warehouse.append_new(star.build_dim_time(staged), lake.table("dim_time"), ["time_id"])
-    added_locations = warehouse.append_new(star.build_dim_location(staged, lookup),
-                                           lake.table("dim_location"), ["location_id", "geo_hash"])
-    warehouse.replace_table(star.build_dim_payment(spark), lake.table("dim_payment"))
+    added_times, added_locations = append_members(spark, lake, staged, lookup)
+    warehouse.replace_table(star.build_dim_payment(spark), lake.table("dim_payment"), lake.folder("dim_payment"))
     fact = star.build_fact_trip(staged, year_month)
-    warehouse.overwrite_month(fact, lake.table("fact_trip"), year_month)
+    warehouse.overwrite_month(fact, lake.table("fact_trip"), year_month, lake.folder("fact_trip"))
     stored_fact = warehouse.read_month(spark, lake.table("fact_trip"), year_month)
     counts = [
         ("fact_trip", stored_fact.count(), None),
@@ -193,10 +203,7 @@ def model_trip_month(spark: SparkSession, data_dir: str, lake: Lake, year_month:
 
 def prepare_warehouse(spark: SparkSession, lake: Lake) -> None:
     """Create the warehouse tables if absent and attach staged months found on storage."""
-    known = spark.catalog.tableExists(lake.table("staging_trips"))
-    warehouse.create_warehouse(spark, lake.db, lake.warehouse)
-    if not known:
-        warehouse.attach_layer_months(spark, lake.table("staging_trips"), f"{lake.root}/trips/staging")
+    warehouse.create_warehouse(spark, lake.db, landing.warehouse_path(lake.root), f"{lake.root}/trips/staging")
 
 
 def storage_of_lake(spark: SparkSession, lake: Lake, year_month: str | None = None) -> DataFrame:
@@ -247,8 +254,6 @@ def restart_month_load(spark: SparkSession, data_dir: str, lake: Lake, year_mont
     stage_trip_month(spark, data_dir, lake, month)
     if stop_at != "after_staging":
         staged = warehouse.read_month(spark, lake.table("staging_trips"), month)
-        warehouse.append_new(star.build_dim_time(staged), lake.table("dim_time"), ["time_id"])
-        warehouse.append_new(star.build_dim_location(staged, tables.read_zone_lookup(spark, data_dir)),
-                             lake.table("dim_location"), ["location_id", "geo_hash"])
+        append_members(spark, lake, staged, tables.read_zone_lookup(spark, data_dir))
     run_month(spark, data_dir, run_date, lake)
     return spark.table(lake.table("fact_trip"))

@@ -2,14 +2,15 @@
 
 Layout under a lake root:
 ``trips/{raw,transformed,staging}/<yyyy-MM>/``, ``trips/lookup/`` and
-``warehouse/trip_dw.db/<table>/``. Writing a month replaces only that month's
-folder.
+``warehouse/trip_dw.db/<table>/``. Each of these folders holds versions of its
+data; a write adds one and leaves the last one readable until it is complete.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripstar.sources import versions
 from tripstar.sources.tables import read_lookup_csv
 from tripstar.sources.warehouse import check_month
 
@@ -31,14 +32,14 @@ def warehouse_path(lake: str) -> str:
 
 
 def write_layer(df: DataFrame, lake: str, layer: str, year_month: str) -> str:
-    """Replace one month of a layer with Snappy Parquet files."""
-    path = layer_path(lake, layer, year_month)
-    df.write.mode("overwrite").option("compression", "snappy").parquet(path)
-    return path
+    """Replace one month of a layer with Snappy Parquet files; return the folder that holds them."""
+    return versions.write(df, layer_path(lake, layer, year_month), compression="snappy")
 
 
 def read_layer(spark: SparkSession, lake: str, layer: str, year_month: str) -> DataFrame:
-    return spark.read.parquet(layer_path(lake, layer, year_month))
+    """The month's data as last written completely; fails if it never was."""
+    path = layer_path(lake, layer, year_month)
+    return spark.read.parquet(versions.live(spark, path) or path)
 
 
 def land_lookup(lookup: DataFrame, lake: str) -> DataFrame:
@@ -47,7 +48,6 @@ def land_lookup(lookup: DataFrame, lake: str) -> DataFrame:
     The lookup is bounded by the number of zones, so it is written as one file.
     Values are kept exactly, blanks included (the CSV writer would trim them).
     """
-    path = lookup_path(lake)
-    (lookup.coalesce(1).write.mode("overwrite").option("header", "true")
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+    path = versions.write(lookup.coalesce(1), lookup_path(lake), "csv", header="true",
+                          ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
     return read_lookup_csv(lookup.sparkSession, path)

@@ -1,19 +1,24 @@
-"""The warehouse: five Parquet tables in one database, two month-partitioned.
-
-A month is replaced with a named-partition ``INSERT OVERWRITE``, which
-leaves every other month untouched and empties the month when its new batch
-is empty. Dimensions only ever gain members they do not hold yet, so a rerun
-of any load step changes nothing it already wrote.
+"""The warehouse: five Parquet tables in one database, three of them partitioned by month.
+
+Staging and fact rows are partitioned by the month of their file, time members
+by their calendar month. A month is replaced by writing it to a fresh folder and
+then pointing the table's partition there, so readers see the old rows until the
+new ones are complete, and other months are left untouched. Dimensions only ever
+gain members they do not hold yet, so a rerun of any load step changes nothing
+it already wrote.
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.operators.star import null_safe_keys
+from tripstar.operators.star import new_members
+from tripstar.sources import versions
 
 TABLE_DDL = {
     "staging_trips": ("trip_id STRING, start_time TIMESTAMP_NTZ, pu_location_id INT, do_location_id INT, "
@@ -21,7 +26,7 @@ TABLE_DDL = {
                       "trip_duration_sec BIGINT, trip_distance_km DOUBLE, total_amount DOUBLE, "
                       "year_month STRING", "year_month"),
     "dim_time": ("time_id STRING, full_date TIMESTAMP_NTZ, year INT, month INT, day INT, hour INT, "
-                 "minute INT, second INT, weekday INT, quarter INT", None),
+                 "minute INT, second INT, weekday INT, quarter INT", "year, month"),
     "dim_location": ("location_id INT, center_lat DOUBLE, center_lon DOUBLE, geo_hash STRING, "
                      "borough STRING", None),
     "dim_payment": ("payment_id INT, payment_type STRING", None),
@@ -48,97 +53,94 @@ def _check_name(name: str) -> str:
     return name
 
 
-def create_warehouse(spark: SparkSession, db: str, location: str) -> None:
-    """Create the database and its five tables where they are absent."""
-    _check_name(db)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{location}'")
-    for table, (columns, partition) in TABLE_DDL.items():
-        known = spark.catalog.tableExists(f"{db}.{table}")
-        part = f" PARTITIONED BY ({partition})" if partition else ""
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{table} ({columns}) USING parquet{part} "
-                  f"LOCATION '{location}/{table}'")
-        if partition and not known:
-            _recover_partitions(spark, f"{db}.{table}")
-
-
-def _recover_partitions(spark: SparkSession, table: str) -> None:
-    """Register month folders already on storage, e.g. after a catalog restart.
+def create_warehouse(spark: SparkSession, db: str, location: str, staging: str) -> None:
+    """Create the database and its five tables where they are absent.
 
-    A table whose folder does not exist yet has nothing to recover.
+    A new table takes over the data that its folder already holds, so a lost
+    catalog is rebuilt from storage. ``staging`` is the lake layer whose months
+    the staging table reads.
     """
-    try:
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    except Exception as err:
-        if "FileNotFoundException" not in str(err) and "does not exist" not in str(err):
-            raise
+    _check_name(db)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{location}'")
+    for name, (columns, partition) in TABLE_DDL.items():
+        table, folder = f"{db}.{name}", staging if name == "staging_trips" else f"{location}/{name}"
+        if spark.catalog.tableExists(table):
+            continue
+        part, at = (f" PARTITIONED BY ({partition})", folder) if partition else ("", versions.live(spark, folder) or folder)
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet{part} LOCATION '{at}'")
+        if partition:
+            _attach_all(spark, table, folder, {}, partition.split(", "))
+
+
+def _attach_all(spark: SparkSession, table: str, folder: str, found: dict[str, str], columns: list[str]) -> None:
+    """Attach the folders of a table's partitions, named ``value`` or ``column=value``. Only folder names are listed."""
+    if not columns:
+        attach(spark, table, found, versions.live(spark, folder) or folder)
+        return
+    for name in versions.folders(spark, folder):
+        value = name.removeprefix(f"{columns[0]}=")
+        if re.fullmatch(r"[\d-]+", value):
+            _attach_all(spark, table, f"{folder}/{name}", {**found, columns[0]: value}, columns[1:])
 
 
 def table_columns(spark: SparkSession, table: str) -> list[str]:
     return spark.table(table).columns
 
 
-def overwrite_month(df: DataFrame, table: str, year_month: str) -> None:
-    """Replace one month of a month-partitioned table; other months stay."""
-    spark = df.sparkSession
-    check_month(year_month)
-    cols = [c for c in table_columns(spark, table) if c != "year_month"]
-    view = f"_incoming_{table.replace('.', '_')}"
-    df.select(*cols).createOrReplaceTempView(view)
-    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (year_month = '{year_month}') "
-              f"SELECT {', '.join(f'`{c}`' for c in cols)} FROM {view}")
-    spark.catalog.dropTempView(view)
-
-
-def attach_month(spark: SparkSession, table: str, year_month: str, path: str) -> None:
-    """Make ``path`` the folder of one month of a month-partitioned table.
-
-    The month's files are written once, in their lake layer, and the table
-    reads them there; other months stay where they are.
-    """
-    check_month(year_month)
-    spec = f"PARTITION (year_month = '{year_month}')"
+def attach(spark: SparkSession, table: str, partition: dict[str, str | int], path: str) -> None:
+    """Make ``path`` the folder of one partition; the switch is one change in the catalog."""
+    spec = f"PARTITION ({', '.join(f'{c} = {v!r}' for c, v in partition.items())})"
     spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {spec} LOCATION '{path}'")
     spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION '{path}'")
     spark.catalog.refreshTable(table)
 
 
-def attach_layer_months(spark: SparkSession, table: str, layer_root: str) -> None:
-    """Attach every ``yyyy-MM`` folder under a layer as a month of ``table``.
+def _as_stored(df: DataFrame, table: str, without: tuple[str, ...] = ()) -> DataFrame:
+    """``df`` with the columns and types of a table."""
+    return df.select(*(F.col(f.name).cast(f.dataType) for f in df.sparkSession.table(table).schema if f.name not in without))
 
-    Used when a catalog is rebuilt: the month folders on storage are the
-    truth. Only folder names are listed, never file contents.
-    """
-    try:
-        listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                   .load(layer_root).select("path"))
-        months = (listing.select(F.regexp_extract("path", r"/(\d{4}-\d{2})/[^/]+$", 1).alias("m"))
-                  .where(F.col("m") != "").distinct().collect())
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return
-        raise
-    for row in months:
-        attach_month(spark, table, row["m"], f"{layer_root}/{row['m']}")
+
+def overwrite_month(df: DataFrame, table: str, year_month: str, location: str) -> None:
+    """Replace one month of a table that is partitioned by year_month and kept below ``location``."""
+    path = versions.write(_as_stored(df, table, ("year_month",)), f"{location}/year_month={check_month(year_month)}")
+    attach(df.sparkSession, table, {"year_month": year_month}, path)
 
 
-def replace_table(df: DataFrame, table: str) -> None:
-    """Replace every row of an unpartitioned table."""
-    cols = table_columns(df.sparkSession, table)
-    df.select(*cols).write.insertInto(table, overwrite=True)
+def replace_table(df: DataFrame, table: str, location: str) -> None:
+    """Replace every row of an unpartitioned table that is kept below ``location``."""
+    path = versions.write(_as_stored(df, table), location)
+    df.sparkSession.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    df.sparkSession.catalog.refreshTable(table)
+
+
+def missing_members(batch: DataFrame, table: str, keys: list[str], parts: DataFrame | None = None) -> DataFrame:
+    """Members of ``batch`` whose key the table does not hold yet.
+
+    ``parts`` has the partitions that the batch falls into, one row for each
+    calendar month; only these are read, however long the table's history is.
+    """
+    stored = batch.sparkSession.table(table)
+    if parts is not None:
+        months = [F.lit(False)]
+        for row in parts.distinct().collect():
+            months.append(F.lit(True))
+            for column, value in row.asDict().items():
+                months[-1] = months[-1] & (F.col(column) == value)
+        stored = stored.where(reduce(or_, months))
+    return new_members(batch, stored, keys).select(*stored.columns)
 
 
-def append_new(batch: DataFrame, table: str, keys: list[str]) -> int:
-    """Append members whose key the table does not hold yet; return how many.
+def append_new(batch: DataFrame, table: str, keys: list[str], parts: DataFrame | None = None) -> int:
+    """Append the members of ``missing_members``; return how many.
 
     The count is observed while the rows are written, so the anti join runs
     once and the figure is that of the load itself.
     """
-    spark = batch.sparkSession
-    stored = spark.table(table)
-    fresh = batch.join(stored.select(*keys), null_safe_keys(batch, stored, keys), "left_anti")
     obs = Observation(f"append_{table.replace('.', '_')}")
-    fresh = fresh.select(*stored.columns).observe(obs, F.count(F.lit(1)).alias("rows"))
-    fresh.write.insertInto(table)
+    fresh = missing_members(batch, table, keys, parts)
+    if parts is not None:
+        fresh = fresh.repartition(*parts.columns)
+    fresh.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(table)
     return int(obs.get.get("rows", 0) or 0)
 
 

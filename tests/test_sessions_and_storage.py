@@ -3,7 +3,7 @@
 import datetime as dt
 
 from tripstar.operators.sessions import activity_sessions
-from tripstar.operators.storage import storage_report
+from tripstar.operators.storage import list_lake_files, storage_report
 
 
 def _brute_sessions(events, gap):
@@ -51,3 +51,18 @@ def test_storage_report_layers_and_months(spark):
     got = {(r.layer, r.year_month): (r.file_count, r.total_bytes) for r in storage_report(df).collect()}
     assert got == {("raw", "2024-01"): (2, 11), ("staging", "2024-02"): (1, 0), ("lookup", None): (1, 5),
                    ("fact_trip", "2024-03"): (1, 7), ("dim_time", None): (1, 3), ("raw", None): (1, 2)}
+
+
+def test_listing_finds_every_file_at_every_depth(spark, tmp_path):
+    # File names made up for the test, with hidden, empty and oddly named ones.
+    names = ["top.txt", "trips/raw/2024-01/v1/part [1] é.parquet", "trips/raw/2024-01/v1/.part.crc", "trips/raw/2024-01/_SUCCESS",
+             "trips/lookup/v1/zones.csv", "warehouse/trip_dw.db/fact_trip/year_month=2024-01/v1/a.parquet",
+             "warehouse/trip_dw.db/dim_time/year=2024/month=1/b.parquet", "warehouse/trip_dw.db/dim_payment/c.parquet"]
+    for size, name in enumerate(names):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b"x" * size)
+    found = list_lake_files(spark, str(tmp_path))
+    assert {(r["path"], r["length"]) for r in found.collect()} == {(f"/lake/{n}", i) for i, n in enumerate(names)}
+    newest = found.agg({"modification_time": "max"}).first()[0]
+    assert abs(newest - dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)) < dt.timedelta(minutes=5)
+    assert list_lake_files(spark, str(tmp_path / "absent")).count() == 0

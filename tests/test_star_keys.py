@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tripstar.functions.timeparts import to_second
 from tripstar.operators import cleaning, features, star
 from tripstar.plans.reports import clean_with_measures
 from tripstar.sources import tables
@@ -15,7 +16,10 @@ def test_direct_keys_equal_dimension_lookups(spark, sf0001):
     lookup = tables.read_zone_lookup(spark, sf0001)
     dim_time = star.build_dim_time(staged)
     dim_loc = star.build_dim_location(staged, lookup)
-    joined = star.resolve_location_keys(star.resolve_time_key(staged, dim_time), dim_loc)
+    seconds = staged.withColumn("second", to_second("start_time"))
+    joined = star.join_time(seconds, dim_time, {"time_id": "time_id"}, "second", "full_date")
+    for end, zone in (("start", "pu"), ("end", "do")):
+        joined = star.join_location(joined, dim_loc, {f"{end}_location_id": "location_id"}, f"{zone}_location_id", f"{end}_geo_hash")
     fact = star.build_fact_trip(staged, "2024-01")
     a = joined.select("trip_id", "time_id", "start_location_id", "end_location_id")
     b = fact.select("trip_id", F.col("start_time_id").alias("time_id"), "start_location_id", "end_location_id")

@@ -29,6 +29,9 @@ FACT_COLUMNS = [
     "year_month",
 ]
 
+WIDE_COLUMNS = ["year_month", "trip_id", "start_time", "weekday", "hour", "start_borough", "start_lat", "start_lon",
+                "end_borough", "end_lat", "end_lon", "payment_type", "trip_duration_sec", "trip_distance_km", "total_amount"]
+
 
 def project_staging(df: DataFrame, year_month: str | None = None) -> DataFrame:
     """Shape clean trips with features as staging rows."""
@@ -111,18 +114,39 @@ def first_appearance(members_by_month: DataFrame, keys: list[str]) -> DataFrame:
     return members_by_month.groupBy(*key_cols).agg(F.min("year_month").alias("year_month"))
 
 
+def join_time(trips: DataFrame, dim_time: DataFrame, columns: dict[str, str], key: str = "start_time_id",
+              member_key: str = "time_id") -> DataFrame:
+    """Add columns of each trip's time member (new name: its column); NULL where there is none."""
+    members = dim_time.select(F.col(member_key).alias("_key"), *(F.col(c).alias(new) for new, c in columns.items()))
+    return trips.join(members, trips[key] == F.col("_key"), "left").drop("_key")
+
+
+def join_location(trips: DataFrame, dim_location: DataFrame, columns: dict[str, str], zone: str, cell: str) -> DataFrame:
+    """Add columns of the location member with the trip's zone and location code; NULL where there is none.
+
+    A zone has many members, one for each cell, so only both keys together find one.
+    """
+    members = dim_location.select(F.col("location_id").alias("_zone"), F.col("geo_hash").alias("_cell"),
+                                  *(F.col(c).alias(new) for new, c in columns.items()))
+    same = trips[zone].eqNullSafe(F.col("_zone")) & trips[cell].eqNullSafe(F.col("_cell"))
+    return trips.join(members, same, "left").drop("_zone", "_cell")
+
+
+def flatten(fact: DataFrame, dim_time: DataFrame, dim_location: DataFrame, dim_payment: DataFrame) -> DataFrame:
+    """One wide row per fact row, with the attributes of its time, both locations and payment."""
+    wide = join_time(fact, dim_time, {"start_time": "full_date", "weekday": "weekday", "hour": "hour"})
+    for end in ("start", "end"):
+        wide = join_location(wide, dim_location, {f"{end}_borough": "borough", f"{end}_lat": "center_lat",
+                                                  f"{end}_lon": "center_lon"}, f"{end}_location_id", f"{end}_geo_hash")
+    return wide.join(dim_payment, "payment_id", "left").select(*WIDE_COLUMNS)
+
+
 def reconcile(staging: DataFrame, fact: DataFrame, dim_time: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Per month: staged rows, fact rows and fact keys without a member."""
-    times = dim_time.select(F.col("time_id").alias("_tid")).distinct()
-    locs = dim_location.select(F.col("location_id").alias("_lid"), F.col("geo_hash").alias("_gh"),
-                               F.lit(True).alias("_m")).distinct()
-    s_locs = locs.select(F.col("_lid").alias("_sl"), F.col("_gh").alias("_sg"), F.col("_m").alias("_sm"))
-    e_locs = locs.select(F.col("_lid").alias("_el"), F.col("_gh").alias("_eg"), F.col("_m").alias("_em"))
-    checked = (fact.join(times, F.col("start_time_id") == F.col("_tid"), "left")
-               .join(s_locs, F.col("start_location_id").eqNullSafe(F.col("_sl"))
-                     & F.col("start_geo_hash").eqNullSafe(F.col("_sg")), "left")
-               .join(e_locs, F.col("end_location_id").eqNullSafe(F.col("_el"))
-                     & F.col("end_geo_hash").eqNullSafe(F.col("_eg")), "left"))
+    locations = dim_location.withColumn("known", F.lit(True))
+    checked = join_time(fact, dim_time, {"_tid": "time_id"})
+    checked = join_location(checked, locations, {"_sm": "known"}, "start_location_id", "start_geo_hash")
+    checked = join_location(checked, locations, {"_em": "known"}, "end_location_id", "end_geo_hash")
     fact_counts = (checked.groupBy("year_month")
                    .agg(F.count(F.lit(1)).alias("fact_rows"),
                         F.count_if(F.col("_tid").isNull()).alias("fact_without_time_member"),
@@ -139,25 +163,3 @@ def reconcile(staging: DataFrame, fact: DataFrame, dim_time: DataFrame, dim_loca
     return out.withColumn("equal", (F.col("staging_rows") == F.col("fact_rows"))
                           & (F.col("fact_without_time_member") == 0)
                           & (F.col("fact_without_location_member") == 0))
-
-
-def resolve_time_key(staged: DataFrame, dim_time: DataFrame, time_col: str = "start_time") -> DataFrame:
-    """Add ``time_id`` by joining the time dimension on the pickup second."""
-    dt = dim_time.select(F.col("full_date").alias("_full_date"), F.col("time_id"))
-    return (staged.join(dt, to_second(time_col) == F.col("_full_date"), "left").drop("_full_date"))
-
-
-def resolve_location_keys(staged: DataFrame, dim_location: DataFrame) -> DataFrame:
-    """Add ``start_location_id`` and ``end_location_id`` from the location dimension.
-
-    Each end joins on (zone id, location code); no match gives NULL.
-    """
-    s = dim_location.select(F.col("location_id").alias("start_location_id"), F.col("location_id").alias("_s_id"),
-                            F.col("geo_hash").alias("_s_gh"))
-    e = dim_location.select(F.col("location_id").alias("end_location_id"), F.col("location_id").alias("_e_id"),
-                            F.col("geo_hash").alias("_e_gh"))
-    return (staged.join(s, (F.col("pu_location_id") == F.col("_s_id"))
-                        & F.col("start_geo_hash").eqNullSafe(F.col("_s_gh")), "left")
-            .join(e, (F.col("do_location_id") == F.col("_e_id"))
-                  & F.col("end_geo_hash").eqNullSafe(F.col("_e_gh")), "left")
-            .drop("_s_id", "_s_gh", "_e_id", "_e_gh"))

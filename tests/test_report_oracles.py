@@ -2,7 +2,7 @@
 
 import pytest
 
-from tripstar.operators import cleaning
+from tripstar.operators import cleaning, drift
 from tripstar.plans import quality, reports
 
 from .oracle import assert_same, duck
@@ -36,6 +36,9 @@ CASES = [
     (reports.payment_method_shift, reports.PAYMENT_METHOD_SHIFT_SQL),
     (reports.busiest_hours_per_zone, reports.BUSIEST_HOURS_PER_ZONE_SQL),
     (reports.zone_hop_distance, reports.ZONE_HOP_DISTANCE_SQL),
+    (reports.publish_trip_extract, reports.PUBLISH_TRIP_EXTRACT_SQL),
+    (reports.daily_zone_slowdown, reports.DAILY_ZONE_SLOWDOWN_SQL),
+    (reports.monthly_feed_drift, drift.FEED_DRIFT_SQL),
 ]
 
 

@@ -3,11 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tripstar.operators import cleaning
+from tripstar.operators import cleaning, star
+from tripstar.plans import loads
 from tripstar.session import fresh_folder
 from tripstar.sources import tables
+from tripstar.streaming import star as streamed_star
 from tripstar.streaming import trips as streams
-from tripstar.streaming.sinks import KeyedTotals
+from tripstar.streaming.sinks import KeyedTotals, read_batches
 
 
 def _land(spark, sf_dir, landing, months):
@@ -79,3 +81,29 @@ def test_hourly_windows_equal_batch(spark, sf0001, paths):
             .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")))
     got = out.select("window_start", "pu_location_id", "trips", F.round("revenue", 6).alias("revenue"))
     _same(got, want.withColumn("revenue", F.round("revenue", 6)))
+
+
+def test_streamed_star_schema_survives_a_stop_after_its_members(spark, sf0001, paths, monkeypatch):
+    boxes, lookup = tables.read_zone_boxes(spark, sf0001), tables.read_zone_lookup(spark, sf0001)
+    months, lake = tables.file_months(tables.read_trips(spark, sf0001)), loads.new_lake(spark, "test-stream")
+    _land(spark, sf0001, paths.landing, months[:2])
+
+    def stopped(*_):
+        raise OSError("made-up stop between members and facts")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(streamed_star, "write_batch", stopped)
+        with pytest.raises(Exception, match="made-up stop"):
+            streamed_star.load_star_schema(spark, paths, boxes, lookup, lake)
+    assert read_batches(spark, paths.sink, streamed_star.STREAMED_FACT).count() == 0
+    streamed_star.load_star_schema(spark, paths, boxes, lookup, lake)
+    _land(spark, sf0001, paths.landing, months[2:])
+    fact = streamed_star.load_star_schema(spark, paths, boxes, lookup, lake, files_per_batch=3)
+
+    clean = cleaning.clean_trips(tables.read_trips(spark, sf0001), boxes)
+    _same(fact.select("record_id", "year_month", "total_amount"), clean)
+    members = [spark.table(lake.table(t)) for t in ("dim_time", "dim_location")]
+    checked = star.reconcile(clean, fact, *members)
+    assert checked.where("equal").count() == len(months)
+    for table, keys in zip(members, (["time_id"], ["location_id", "geo_hash"])):
+        assert table.count() == table.select(*keys).distinct().count()

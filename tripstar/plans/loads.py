@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tripstar.operators import analytics, cleaning, features, routes, star, storage, validation, zones
 from tripstar.operators.imputation import impute_coordinates
-from tripstar.session import fresh_folder
+from tripstar.session import fresh_folder, saved
 from tripstar.sources import landing, tables, versions, warehouse
 
 log = logging.getLogger(__name__)
@@ -137,6 +137,12 @@ def _clean_columns():
     ]
 
 
+def replace_staging(spark: SparkSession, lake: Lake, staged: DataFrame, year_month: str) -> None:
+    """Replace a month's staging files, which the staging table reads as its partition for the month."""
+    path = landing.write_layer(staged.drop("year_month"), lake.root, "staging", year_month)
+    warehouse.attach(spark, lake.table("staging_trips"), {"year_month": year_month}, path)
+
+
 def stage_trip_month(spark: SparkSession, data_dir: str, lake: Lake, year_month: str) -> DataFrame:
     """Clean the enriched month, derive features and replace its staging data.
 
@@ -148,10 +154,7 @@ def stage_trip_month(spark: SparkSession, data_dir: str, lake: Lake, year_month:
     clean = _clean_enriched(enriched, boxes)
     derived = features.derive_features(clean, geo_key=lake.geo_key)
     staged = star.project_staging(derived, year_month)
-    # One write serves both: the month's staging folder becomes the staging
-    # table's partition for that month.
-    path = landing.write_layer(staged.drop("year_month"), lake.root, "staging", year_month)
-    warehouse.attach(spark, lake.table("staging_trips"), {"year_month": year_month}, path)
+    replace_staging(spark, lake, staged, year_month)
     staged = warehouse.read_month(spark, lake.table("staging_trips"), year_month)
     _report(spark, lake, "audit_cleaning",
             cleaning.audit_cleaning(enriched.drop("ingestion_timestamp", "year_month", "PULatitude",
@@ -236,6 +239,30 @@ def backfill_months(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame
     return spark.table(lake.table("fact_trip"))
 
 
+def load_history(spark: SparkSession, data_dir: str, lake: Lake) -> list[str]:
+    """Load all monthly files at once into the warehouse; return their months.
+
+    For the first load of a long history: trips are cleaned and numbered in one
+    pass and members appended once, where monthly loads do so month by month.
+    Staging, dimensions and facts end as those leave them; there are no reports.
+    """
+    prepare_warehouse(spark, lake)
+    trips, boxes = tables.read_trips(spark, data_dir), tables.read_zone_boxes(spark, data_dir)
+    if lake.geo_key == "geohash":
+        clean = _clean_enriched(impute_coordinates(trips, boxes, seed=lake.seed), boxes)
+    else:
+        clean = cleaning.clean_trips(trips, boxes)
+    staged = saved(star.project_staging(features.derive_features(clean, geo_key=lake.geo_key)), "history")
+    append_members(spark, lake, staged, tables.read_zone_lookup(spark, data_dir))
+    warehouse.replace_table(star.build_dim_payment(spark), lake.table("dim_payment"), lake.folder("dim_payment"))
+    months = tables.file_months(trips)
+    for month in months:
+        rows = staged.where(F.col("year_month") == month)
+        replace_staging(spark, lake, rows, month)
+        warehouse.overwrite_month(star.build_fact_trip(rows, month), lake.table("fact_trip"), month, lake.folder("fact_trip"))
+    return months
+
+
 STOP_POINTS = ("after_staging", "after_dimensions", "before_fact")
 
 

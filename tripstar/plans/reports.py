@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.operators import analytics, charges, cleaning, features, fleet, routes, zones
+from tripstar.operators import analytics, charges, cleaning, congestion, drift, features, fleet, publication, routes, zones
 from tripstar.session import saved
 from tripstar.sources import tables
 
@@ -123,6 +123,21 @@ def monthly_charge_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return charges.monthly_charge_statement(tables.read_trips(spark, data_dir), tables.read_zone_boxes(spark, data_dir))
 
 
+def publish_trip_extract(spark: SparkSession, data_dir: str, least: int = 5) -> DataFrame:
+    """All clean trips in groups of at least ``least`` trips, fit for publication."""
+    return publication.publish_trips(_clean(spark, data_dir), tables.read_zone_lookup(spark, data_dir), least)
+
+
+def monthly_feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column's values moved since the previous monthly file."""
+    return drift.feed_drift(tables.read_trips(spark, data_dir))
+
+
+def daily_zone_slowdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pace of trips per zone and date against the four weeks before."""
+    return congestion.daily_zone_slowdown(_clean(spark, data_dir))
+
+
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.approx_distinct_routes(_clean(spark, data_dir))
 
@@ -159,6 +174,9 @@ _MEASURED = f"(SELECT *, {_KM} AS trip_distance_km, {_DUR} AS trip_duration_sec
 _FIRST_MONTH = "(SELECT min(file_month) FROM trip_records)"
 _BOROUGH = f"({zones.ZONE_BOROUGH_SQL})"
 
+PUBLISH_TRIP_EXTRACT_SQL = publication.PUBLISH_TRIPS_SQL.format(clean=_CLEAN, borough=_BOROUGH)
+DAILY_ZONE_SLOWDOWN_SQL = congestion.DAILY_ZONE_SLOWDOWN_SQL.format(measured=_MEASURED)
+
 # DuckDB reference for trip_summary_by_month.
 TRIP_SUMMARY_BY_MONTH_SQL = f"""
 SELECT year_month, count(*) AS trip_count, avg(trip_distance_km) AS avg_distance_km,

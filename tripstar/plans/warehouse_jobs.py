@@ -280,6 +280,14 @@ SELECT 'trip_' || strftime(pickup_time, '%Y%m%d') || '_' || trip_number AS trip_
 FROM n
 """
 
+# DuckDB reference for the fact rows of all months, known by their record instead of a trip id.
+FACT_ROWS_SQL = f"""
+SELECT record_id, {_TIME_ID} AS start_time_id, pu_location_id AS start_location_id, do_location_id AS end_location_id,
+       payment_id, trip_duration_sec, trip_distance_km, total_amount,
+       'loc_' || pu_location_id AS start_geo_hash, 'loc_' || do_location_id AS end_geo_hash, year_month
+FROM {_MEASURED} m
+"""
+
 # DuckDB reference for new_time_members.
 NEW_TIME_MEMBERS_SQL = f"""
 SELECT {_TIME_ID} AS time_id, min(year_month) AS year_month FROM {_CLEAN} GROUP BY 1

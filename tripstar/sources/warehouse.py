@@ -16,6 +16,7 @@ from operator import or_
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripstar.operators.star import new_members
 from tripstar.sources import versions
@@ -95,15 +96,38 @@ def attach(spark: SparkSession, table: str, partition: dict[str, str | int], pat
     spark.catalog.refreshTable(table)
 
 
+def detach(spark: SparkSession, table: str, partition: dict[str, str | int]) -> None:
+    """Take a partition out of a table; its files stay."""
+    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({', '.join(f'{c} = {v!r}' for c, v in partition.items())})")
+
+
+def months(spark: SparkSession, table: str) -> list[str]:
+    """Months that a table partitioned by year_month holds, oldest first."""
+    return sorted(r[0].removeprefix("year_month=") for r in spark.sql(f"SHOW PARTITIONS {table}").collect())
+
+
+def create_month_table(spark: SparkSession, table: str, schema: StructType, location: str) -> None:
+    """Create a table partitioned by year_month if it is absent, with the months that its folder already holds."""
+    if not spark.catalog.tableExists(table):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY (year_month) LOCATION '{location}'")
+        _attach_all(spark, table, location, {}, ["year_month"])
+
+
 def _as_stored(df: DataFrame, table: str, without: tuple[str, ...] = ()) -> DataFrame:
     """``df`` with the columns and types of a table."""
     return df.select(*(F.col(f.name).cast(f.dataType) for f in df.sparkSession.table(table).schema if f.name not in without))
 
 
+def overwrite_part(df: DataFrame, table: str, partition: dict[str, str | int], location: str) -> None:
+    """Replace one partition of a table that is kept below ``location``."""
+    folder = "/".join([location, *(f"{c}={v}" for c, v in partition.items())])
+    attach(df.sparkSession, table, partition, versions.write(_as_stored(df, table, tuple(partition)), folder))
+
+
 def overwrite_month(df: DataFrame, table: str, year_month: str, location: str) -> None:
-    """Replace one month of a table that is partitioned by year_month and kept below ``location``."""
-    path = versions.write(_as_stored(df, table, ("year_month",)), f"{location}/year_month={check_month(year_month)}")
-    attach(df.sparkSession, table, {"year_month": year_month}, path)
+    """Replace one month of a table that is partitioned by year_month."""
+    overwrite_part(df, table, {"year_month": check_month(year_month)}, location)
 
 
 def replace_table(df: DataFrame, table: str, location: str) -> None:

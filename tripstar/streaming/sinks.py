@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Write one micro-batch to its own folder; a replay replaces it."""
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/batch_id={int(batch_id)}")
 
 
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -18,6 +18,9 @@ from tripstar.session import fresh_folder
 # Texts that a Python worker holds as strings at once; long ones would otherwise fill its memory.
 ROWS_AT_ONCE = 512
 
+BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "4m"
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MIX_A = np.uint64(0xFF51AFD7ED558CCD)
 _MIX_B = np.uint64(0xC4CEB9FE1A85EC53)
@@ -40,6 +43,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let Spark hand texts to Python a few megabytes at a time, unless the session sets another limit.
+
+    A batch is held several times, on both sides and in between, and would
+    otherwise have up to 64 MB.
+    """
+    if not spark.conf.get(BATCH_BYTES_CONF, None):
+        spark.conf.set(BATCH_BYTES_CONF, BATCH_BYTES)
+
+
 def map_texts(df: DataFrame, inputs: list[str], schema: str, start: Callable[[], Callable[..., list[Any]]],
               keep: list[str]) -> DataFrame:
     """Add columns that a Python function computes from ``inputs``, a few hundred rows at a time.
@@ -49,6 +62,7 @@ def map_texts(df: DataFrame, inputs: list[str], schema: str, start: Callable[[],
     The columns in ``keep`` pass through untouched, unless ``schema`` has one
     of the same name.
     """
+    bound_batches(df.sparkSession)
     new = df.sparkSession.createDataFrame([], schema).schema
     keep = [c for c in keep if c not in new.names]
     target = StructType([df.schema[c] for c in keep] + new.fields)
@@ -78,6 +92,7 @@ def map_behind_leads(leads: DataFrame, rows: DataFrame, key: str, schema: str,
     the same lead, and returns the columns of ``schema``. ``counted`` may give
     the same keys as often as ``rows`` does, if it is cheaper to count.
     """
+    bound_batches(leads.sparkSession)
     payload = [c for c in rows.columns if c != key]
     sizes = (rows if counted is None else counted).groupBy(key).agg(F.ceil(F.count(F.lit(1)) / rows_per_block).alias("_blocks"))
     dealt = rows.join(sizes, key).select(

@@ -26,8 +26,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     model = learn_languages(docs, docs.select("doc_id", F.col("lang").alias("label")))
     if not model.languages:
         return docs
-    labelled = label_languages(docs.select("doc_id", "text", F.struct(*docs.columns).alias("_doc")), model)
-    return labelled.where(F.col("lang_pred") != UNKNOWN).select("_doc.*")
+    rest = [c for c in docs.columns if c != "text"]
+    labelled = label_languages(docs.select("text", F.struct(*rest).alias("_rest")), model)
+    return labelled.where(F.col("lang_pred") != UNKNOWN).select("text", "_rest.*").select(*docs.columns)
 
 
 def drop_frequent_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

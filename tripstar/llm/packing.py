@@ -29,6 +29,14 @@ MARKS = ".,;:!?"
 OTHER_CHARACTERS = regex.compile(r"[^\t\n\r\x20-\x7E¡-ɏ‐-‧]|<\|")
 
 
+class _Places(dict):
+    """A number for every word, given in the order in which words are first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class WordEncoder:
     """Token ids of whole texts from the ids of their words.
 
@@ -42,32 +50,41 @@ class WordEncoder:
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer, self.end_id, self.most_words = Tokenizer.from_str(definition), end_id, most_words
-        # Words of lower-case letters need neither normalising nor splitting.
+        # Words of lower-case letters need no normalising and no splitting but at blanks, so many go through at once.
         self.letters = Tokenizer.from_str(definition)
         self.letters.normalizer = normalizers.Sequence([])
-        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.place: dict[str, int] = {}
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.places = _Places()
         self.starts = self.sizes = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def learn(self, words: set[str]) -> None:
-        """Encode new words; a word with a mark behind it is put together from both."""
-        marked = [w for w in words if w[-1] in MARKS and w[:-1].isalpha()]
-        plain = words.difference(marked).union((w[:-1] for w in marked), MARKS if marked else ())
-        plain = plain.difference(self.place)
-        letters = list(filter(str.isalpha, plain))
-        for tokenizer, part in ((self.letters, letters), (self.tokenizer, list(plain.difference(letters)))):
-            found = [x.ids for x in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            self.add(part, np.fromiter(map(len, found), np.int64, len(found)),
-                     np.fromiter(chain.from_iterable(found), np.uint32))
-        if marked:
-            parts = np.array([(self.place[w[:-1]], self.place[w[-1]]) for w in marked])
-            self.add(marked, self.sizes[parts].sum(axis=1), self.joined(parts.ravel()))
-
-    def add(self, words: list[str], sizes: np.ndarray, ids: np.ndarray) -> None:
-        self.place.update(zip(words, range(len(self.sizes), len(self.sizes) + len(words)), strict=True))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
-        self.sizes, self.ids = np.concatenate([self.sizes, sizes]), np.concatenate([self.ids, ids])
+    def learn(self) -> None:
+        """Encode the words that have a place but no ids; a word with a mark behind it is put together from both."""
+        known = len(self.sizes)
+        new = list(islice(reversed(self.places), len(self.places) - known))[::-1]
+        marked = [w for w in new if w[-1] in MARKS and w[:-1].isalpha()]
+        parts = np.array([(self.places[w[:-1]], self.places[w[-1]]) for w in marked], np.int64).reshape(-1, 2)
+        new += islice(reversed(self.places), len(self.places) - known - len(new))  # their order doesn't matter from here on
+        letters = list(filter(str.isalpha, new))
+        others = list(set(new).difference(letters, marked))
+
+        ids = np.array(self.letters.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+        sizes = np.concatenate([np.diff(ends, prepend=0), np.fromiter(map(len, found), np.int64, len(found))])
+        self._add([*letters, *others], sizes, np.concatenate([ids, np.fromiter(chain.from_iterable(found), np.uint32)]))
+        self._add(marked, self.sizes[parts].sum(axis=1), self.joined(parts.ravel()))
+
+    def _add(self, words: list[str], sizes: np.ndarray, ids: np.ndarray) -> None:
+        at = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+        more = len(self.places) - len(self.sizes)
+        self.starts, self.sizes = (np.append(x, np.zeros(more, np.int64)) for x in (self.starts, self.sizes))
+        self.starts[at], self.sizes[at] = len(self.ids) + np.cumsum(sizes) - sizes, sizes
+        self.ids = np.concatenate([self.ids, ids])
 
     def joined(self, at: np.ndarray) -> np.ndarray:
         """The ids of the words at these places, one after the other."""
@@ -77,22 +94,22 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids and the end id, as little-endian unsigned 32-bit numbers."""
-        split = [None if OTHER_CHARACTERS.search(t or "") else (t or "").lower().split() for t in texts]
-        known = len(self.sizes)
-        new = set().union(*filter(None, split)).difference(self.place)
-        if new:
-            self.learn(new)
+        known, used = len(self.sizes), len(self.ids)
+        places = []
+        for text in texts:
+            words = None if OTHER_CHARACTERS.search(text or "") else (text or "").lower().split()
+            places.append(None if words is None else np.fromiter(map(self.places.__getitem__, words), np.int64, len(words)))
+        if len(self.places) > known:
+            self.learn()
         out = []
-        for text, words in zip(texts, split, strict=True):
-            if words is None:
-                ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-            else:
-                ids = self.joined(np.fromiter(map(self.place.__getitem__, words), np.int64, len(words)))
+        for text, at in zip(texts, places, strict=True):
+            ids = self.joined(at) if at is not None else np.array(
+                self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
             out.append(np.append(ids, np.uint32(self.end_id)).astype("<u4").tobytes())
         if len(self.sizes) > self.most_words and known:
-            for word in list(islice(reversed(self.place), len(self.place) - known)):
-                del self.place[word]
-            self.starts, self.sizes, self.ids = self.starts[:known], self.sizes[:known], self.ids[: self.starts[known]]
+            for word in list(islice(reversed(self.places), len(self.places) - known)):
+                del self.places[word]
+            self.starts, self.sizes, self.ids = self.starts[:known], self.sizes[:known], self.ids[:used]
         return out
 
 
@@ -272,6 +289,5 @@ def pack(pieces: DataFrame, max_tokens: int = 2048) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens, with a checksum for each piece's tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = stored(cut_documents(read_documents(spark, data_dir), tokenizer), "token-pieces")
-    pieces = pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
-    return pack(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    pieces = cut_documents(read_documents(spark, data_dir), tokenizer).withColumn("ids_crc32", F.crc32("tokens"))
+    return pack(stored(pieces.drop("tokens"), "token-pieces")).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

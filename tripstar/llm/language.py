@@ -9,7 +9,6 @@ codewords cost nearly the same are flagged as ambiguous.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 from tripstar.llm.learning import fold, sigmoid, training_rows
 from tripstar.llm.text import map_texts, read_documents
 
-LETTER = re.compile(r"[^\W\d_]")
 BUCKETS = 4096
 UNKNOWN = "und"
 MOST_ROWS = 4000
@@ -72,7 +70,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, score (0 to 1) and whether the runner-up is nearly as good."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, True
         bits = character_profile(text) @ self.weights[:-1] + self.weights[-1]
         loss = (self.trust * np.logaddexp(0, -self.codes * bits)).sum(axis=1)

@@ -189,9 +189,12 @@ class LineIndex:
         gone = self.frequent_lines(docs)
         if most_lost < 1:
             gone = self._spare_copies(docs, gone, most_lost)
-        joined = docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(gone, "_row", "left")
-        cleaned = map_texts(joined, ["text", "_keys"], "text string, n_lines long, n_dropped long", start, docs.columns)
-        return cleaned.select(*(c for c in docs.columns if c not in ("n_lines", "n_dropped")), "n_lines", "n_dropped")
+        rest = [c for c in docs.columns if c != "text"]
+        rows = docs.select("text", F.struct(*rest).alias("_rest"), F.xxhash64("doc_id", "text").alias("_row"))
+        cleaned = map_texts(rows.join(gone, "_row", "left"), ["text", "_keys"], "text string, n_lines long, n_dropped long",
+                            start, ["_rest"])
+        return cleaned.select(*(F.col("text") if c == "text" else F.col("_rest").getField(c).alias(c)
+                                for c in docs.columns if c not in ("n_lines", "n_dropped")), "n_lines", "n_dropped")
 
     def _spare_copies(self, docs: DataFrame, gone: DataFrame, most_lost: float) -> DataFrame:
         """``gone`` without the lines that too few documents lose within the share ``most_lost``, where more would go."""

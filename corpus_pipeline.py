@@ -33,7 +33,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_frequent_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take out lines that ten or more documents share; where they are most of a text, only those known from other texts."""
-    cleaned = LineIndex.build(docs).clean(docs, most_lost=0.5)
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("_doc")
+    cleaned = LineIndex.build(docs).clean(docs.select("doc_id", "text", others), most_lost=0.5).select("text", "_doc.*")
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(*docs.columns)
@@ -41,14 +42,24 @@ def drop_frequent_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group whose texts share 80 % of their five-word shingles."""
-    kept = near_duplicate_groups(docs, similarity=0.8).where("kept").select("_row").distinct()
-    return docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(kept, "_row", "leftsemi").dropDuplicates(["_row"]).select(*docs.columns)
+    kept = near_duplicate_groups(docs, similarity=0.8).where("kept").select("doc_id", "_row").distinct()
+    rows = _known_rows(docs).dropDuplicates(["_id", "_row"])
+    return _met(rows, kept, "leftsemi").select("_doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = find_overlaps(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).select("_row").distinct()
-    return docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(found, "_row", "leftanti").select(*docs.columns)
+    found = find_overlaps(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).select("doc_id", "_row").distinct()
+    return _met(_known_rows(docs), found, "leftanti").select("_doc.*")
+
+
+def _known_rows(docs: DataFrame) -> DataFrame:
+    """Whole rows, known by doc_id and a hash of id and text."""
+    return docs.select(F.struct(*docs.columns).alias("_doc"), F.col("doc_id").alias("_id"), F.xxhash64("doc_id", "text").alias("_row"))
+
+
+def _met(rows: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    return rows.join(found, rows["_id"].eqNullSafe(found["doc_id"]) & (rows["_row"] == found["_row"]), how)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

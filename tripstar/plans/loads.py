@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tripstar.operators import analytics, cleaning, features, routes, star, storage, validation, zones
 from tripstar.operators.imputation import impute_coordinates
-from tripstar.session import fresh_folder, saved
+from tripstar.session import fresh_folder, on_all_cores, saved
 from tripstar.sources import landing, tables, versions, warehouse
 
 log = logging.getLogger(__name__)
@@ -102,7 +102,7 @@ def ingest_trip_month(spark: SparkSession, data_dir: str, run_date, lake: Lake,
     raw = landing.read_layer(spark, lake.root, "raw", month)
     stamp = ingested_at or dt.datetime.now().replace(microsecond=0)
     # Points are drawn from the delivered columns only, so a rerun repeats them.
-    imputed = impute_coordinates(raw, tables.read_zone_boxes(spark, data_dir), seed=lake.seed)
+    imputed = impute_coordinates(on_all_cores(raw), tables.read_zone_boxes(spark, data_dir), seed=lake.seed)
     enriched = cleaning.stamp_batch(imputed, month, stamp).select(
         *raw.columns, "ingestion_timestamp", "year_month",
         "PULatitude", "PULongitude", "DOLatitude", "DOLongitude")
@@ -249,7 +249,7 @@ def load_history(spark: SparkSession, data_dir: str, lake: Lake) -> list[str]:
     prepare_warehouse(spark, lake)
     trips, boxes = tables.read_trips(spark, data_dir), tables.read_zone_boxes(spark, data_dir)
     if lake.geo_key == "geohash":
-        clean = _clean_enriched(impute_coordinates(trips, boxes, seed=lake.seed), boxes)
+        clean = _clean_enriched(impute_coordinates(on_all_cores(trips), boxes, seed=lake.seed), boxes)
     else:
         clean = cleaning.clean_trips(trips, boxes)
     staged = saved(star.project_staging(features.derive_features(clean, geo_key=lake.geo_key)), "history")

@@ -17,7 +17,7 @@ from tripstar.operators.imputation import dropoff_branch_mix as branch_mix
 from tripstar.operators.imputation import impute_coordinates as impute
 from tripstar.plans import loads
 from tripstar.plans.reports import _BOROUGH, _CLEAN, _FIRST_MONTH, _MEASURED, clean_with_measures
-from tripstar.session import saved
+from tripstar.session import on_all_cores, saved
 from tripstar.sources import tables
 
 
@@ -128,7 +128,7 @@ def refresh_stale_months(spark: SparkSession, data_dir: str, lake: loads.Lake |
 
 def impute_coordinates(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Imputed pickup and drop-off points of every delivered row."""
-    trips = tables.read_trips(spark, data_dir)
+    trips = on_all_cores(tables.read_trips(spark, data_dir))
     out = impute(trips, tables.read_zone_boxes(spark, data_dir), seed=seed)
     return out.select("record_id", "file_month",
                       F.col("PULatitude").isNotNull().alias("geocodable"),
@@ -137,7 +137,7 @@ def impute_coordinates(spark: SparkSession, data_dir: str, seed: int = 42) -> Da
 
 def dropoff_branch_mix(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Per monthly file: how each drop-off point was found."""
-    imputed = impute(tables.read_trips(spark, data_dir), tables.read_zone_boxes(spark, data_dir),
+    imputed = impute(on_all_cores(tables.read_trips(spark, data_dir)), tables.read_zone_boxes(spark, data_dir),
                      seed=seed, keep_branch=True)
     return branch_mix(imputed)
 

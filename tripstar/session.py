@@ -80,6 +80,16 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{lake_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Rows of a table just read, dealt over all cores if its files give fewer partitions than that.
+
+    For costly work on each row of a small table, or of one large row group.
+    Larger tables have more partitions than cores and are left as they are.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write a table that several later steps read to a fresh folder, and read it back.
 

@@ -10,7 +10,9 @@ is as small for a petabyte as for a megabyte.
 from __future__ import annotations
 
 import os
+from bisect import bisect_right
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, islice
 
@@ -157,94 +159,139 @@ class Filling:
     times: int
 
 
-def _fits_inside(small: tuple[int, ...], large: tuple[int, ...]) -> bool:
-    """Whether the lengths in ``small`` can be dealt over spaces of the sizes in ``large``."""
-    if not small:
-        return True
-    return any(small[0] <= space and _fits_inside(small[1:], large[:i] + (space - small[0],) + large[i + 1:])
-               for i, space in enumerate(large))
+def fillings(counts: np.ndarray, room: int) -> Iterator[tuple[int, ...]]:
+    """All ways to fill ``room`` from lengths with these counts, least waste first, then longest pieces first.
 
+    They are made one at a time, when asked for. A set of sums is one integer,
+    whose bit s says that s can be reached, so no step leads into a dead end.
+    """
+    lengths = np.flatnonzero(counts[: room + 1]).tolist()
+    numbers = [int(counts[x]) for x in lengths]
+    sums, inside = [1], (1 << room + 1) - 1  # sums[i]: what the i shortest lengths can add up to
+    for length, number in zip(lengths, numbers, strict=True):
+        reached, left, step = sums[-1], min(number, room // length), 1
+        while left:
+            step = min(step, left)
+            reached |= reached << length * step & inside
+            left, step = left - step, 2 * step
+        sums.append(reached)
+
+    def made(total: int, i: int) -> Iterator[tuple[int, ...]]:
+        if not total:
+            yield ()
+        for j in range(min(i, bisect_right(lengths, total)) - 1, -1, -1):
+            if not sums[j + 1] >> total & 1:
+                break
+            for times in range(min(numbers[j], total // lengths[j]), 0, -1):
+                rest = total - times * lengths[j]
+                if sums[j] >> rest & 1:
+                    yield from ((lengths[j],) * times + way for way in made(rest, j))
+
+    for total in range(room, -1, -1):
+        if sums[-1] >> total & 1:
+            yield from made(total, len(lengths))
+
+
+def is_dominated(way: tuple[int, ...], counts: np.ndarray, room: int) -> bool:
+    """Whether a piece left out could take the place of some pieces in ``way`` that are no longer than it together.
+
+    The pieces put out then fit wherever that piece would have gone, so the
+    other way is never worse. Two pieces of one length are no such exchange.
+    """
+    one, more = 0, 0  # sums of single pieces and of several
+    for length in way:
+        more |= (more | one) << length
+        one |= 1 << length
+    waste, used = room - sum(way), Counter(way)
+    every = 1 | one | more
+    return any(more >> x & 1 or every >> max(x - waste, 0) & (1 << min(waste, x)) - 1
+               for x in np.flatnonzero(counts[: room + 1]).tolist() if counts[x] > used[x])
+
+
+def least_sequences(counts: np.ndarray) -> int:
+    """Sequences that no plan can do without.
+
+    Pieces over half a sequence never share one. For each k, those that leave
+    less than k have no room for the pieces of k and more; these need
+    sequences of their own as far as the other long pieces leave no room.
+    """
+    size = len(counts) - 1
+    half, k = size // 2, np.arange(size // 2 + 1)
+    number, tokens = np.cumsum(counts), np.cumsum(counts * np.arange(size + 1))
+    spare = (number[size - k] - number[half]) * size - (tokens[size - k] - tokens[half])
+    short = tokens[half] - np.append(0, tokens)[k]
+    return int(number[-1] - number[half] + max(0, (-((spare - short) // size)).max()))
 
-def fillings(counts: np.ndarray, room: int, most: int = 4) -> list[tuple[int, ...]]:
-    """Undominated ways to fill ``room`` beside the largest length, least waste first.
 
-    Each starts from another length and goes on with the longest that fits. A
-    way is dominated, and left out, if its lengths fit into those of another.
-    """
-    first = np.flatnonzero(counts[: room + 1])
-    if not len(first):
-        return [()]
-    fits = np.maximum.accumulate(np.where(counts > 0, np.arange(len(counts)), 0))
-    if fits[room] == room:
-        return [(room,)]
-    left = room - first
-    second = fits[left]
-    third = fits[left - second]
-    order = np.lexsort((-first, left - second - third))[: 4 * most]
-    found: list[tuple[int, ...]] = []
-    for i in order.tolist():
-        free, space, chosen = counts, room, []
-        length = int(first[i])
-        while length:
-            times = min(space // length, int(free[length]) - chosen.count(length), 1 if not chosen else space)
-            chosen += [length] * times
-            space -= length * times
-            length = int(fits[min(space, length if times else length - 1)]) if space else 0
-            while length and chosen.count(length) >= free[length]:
-                length = int(fits[length - 1])
-        way = tuple(sorted(chosen, reverse=True))
-        if way not in found:
-            found.append(way)
-    found.sort(key=lambda way: (room - sum(way), tuple(-x for x in way)))
-    kept: list[tuple[int, ...]] = []
-    for way in found:
-        if len(kept) < most and not any(len(way) <= 6 and len(k) <= 6 and _fits_inside(way, k) for k in kept):
-            kept.append(way)
-    return kept
+@dataclass
+class _Level:
+    """One choice of the search: what goes around the largest length left, and how often."""
+
+    largest: int
+    beside: np.ndarray
+    ways: Iterator[tuple[int, ...]]
+    tried: tuple[int, ...] | None
+    waste: int
+    filling: tuple[int, ...] = ()
+    times: int = 0
 
 
 def plan_sequences(lengths: dict[int, int], max_tokens: int, most_steps: int = 20_000) -> list[Filling]:
     """Bin completion: fill up around the largest length left, look back while waste allows a better plan.
 
-    The first descent, always by the least waste, is the first incumbent.
-    Others are followed only while their waste so far still allows fewer
-    sequences than the incumbent has; the search ends when the incumbent needs
-    no more than the total length demands, or after ``most_steps`` fillings.
+    The first descent takes the best fit each time and gives the first
+    incumbent. Looking back tries every other undominated filling, and each as
+    often as possible or less often, while the waste so far still allows fewer
+    sequences than the incumbent has. The plan is the best there is if the
+    search runs out or reaches the least number possible. The problem is
+    NP-hard, so after ``most_steps`` fillings the incumbent is taken as it is.
     """
     counts = np.zeros(max_tokens + 1, np.int64)
     for length, times in lengths.items():
         counts[length] = times
-    total = int((counts * np.arange(max_tokens + 1)).sum())
-    least = -(-total // max_tokens)
-    best, most, steps = None, None, 0
-    path: list[tuple[Filling, list[tuple[int, ...]], int, int]] = []  # filling, other ways, largest, waste before
-    waste, ways, largest = 0, None, 0
+    total, least = int((counts * np.arange(max_tokens + 1)).sum()), least_sequences(counts)
+    best: list[Filling] = []
+    most, steps, waste = None, 0, 0
+    levels: list[_Level] = []
+
+    def use(level: _Level, times: int) -> None:
+        for x in level.filling:
+            counts[x] -= times
+
     while True:
-        if ways is None:
-            left = np.flatnonzero(counts)
-            if not len(left):
-                used = sum(f.times for f, *_ in path)
-                if most is None or used < most:
-                    best, most = [f for f, *_ in path], used
-                ways = []
+        left = np.flatnonzero(counts)
+        if len(left):
+            largest, beside = int(left[-1]), counts.copy()
+            beside[largest] -= 1
+            # The same filling once more is the same as using it more often on the level before.
+            tried = levels[-1].filling if levels and levels[-1].largest == largest else None
+            levels.append(_Level(largest, beside, fillings(beside, max_tokens - largest), tried, waste))
+        else:
+            best = [Filling(level.filling, level.times) for level in levels]
+            most = sum(f.times for f in best)
+        while levels:
+            if most is not None and (most <= least or steps >= most_steps):
+                return best
+            level, steps = levels[-1], steps + 1
+            use(level, -level.times)
+            if level.times > 1:
+                level.times -= 1
             else:
-                largest = int(left[-1])
-                counts[largest] -= 1
-                ways = fillings(counts, max_tokens - largest)
-                counts[largest] += 1
-        if most is not None and (most <= least or steps >= most_steps):
-            return best
-        if ways and (most is None or waste <= (most - 1) * max_tokens - total):
-            way = (largest, *ways[0])
-            times = min(int(counts[x]) // n for x, n in Counter(way).items())
-            for x in way:
-                counts[x] -= times
-            path.append((Filling(way, times), ways[1:], largest, waste))
-            waste, ways, steps = waste + times * (max_tokens - sum(way)), None, steps + 1
-        elif path:
-            filling, ways, largest, waste = path.pop()
-            for x in filling.lengths:
-                counts[x] += filling.times
+                level.times, way = 0, next(level.ways, None)
+                if way is not None:
+                    level.filling = (level.largest, *way)
+                    if level.filling == level.tried or is_dominated(way, level.beside, max_tokens - level.largest):
+                        continue
+                    level.times = min(int(counts[x]) // n for x, n in Counter(level.filling).items())
+            lost = max_tokens - sum(level.filling)
+            if most is not None and level.times:
+                room = (most - 1) * max_tokens - total - level.waste
+                level.times = 0 if room < 0 else min(level.times, room // lost) if lost else level.times
+            if level.times:
+                use(level, level.times)
+                waste = level.waste + level.times * lost
+                break
+            levels.pop()
         else:
             return best
 
@@ -260,7 +307,7 @@ def pack(pieces: DataFrame, max_tokens: int = 2048) -> DataFrame:
     spark = pieces.sparkSession
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     lengths = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
-    # At most max_tokens lengths, and a bounded number of fillings for each: the plan's size doesn't depend on the data.
+    # Each filling uses up a length or was a choice of the bounded search: the plan's size doesn't depend on the data.
     slots, sequence, used = [], 0, Counter()
     for filling in plan_sequences(lengths, max_tokens):
         offset = 0

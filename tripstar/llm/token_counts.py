@@ -4,12 +4,13 @@ Texts are split into pre-tokens, runs of blanks with the word behind them;
 no piece crosses such a border, so each distinct pre-token is counted once per
 worker. New pre-tokens are merged together as ragged numpy arrays: in every
 step each sequence joins its lowest-ranked pair, and the symbols that survive
-are its tokens.
+are its tokens. Sequences also end between two characters that no piece has
+side by side, so very long runs without blanks fall into short ones.
 """
 
 from __future__ import annotations
 
-import heapq
+import hashlib
 import os
 import re
 
@@ -45,13 +46,20 @@ class PieceVocabulary:
                  for k in range(1, len(p)) if p[:k] in rank and p[k:] in rank}
         self.keys = np.array(sorted(pairs), np.int64)
         self.merged = np.array([pairs[k] for k in self.keys.tolist()], np.int32)
+        self.beside = np.array(sorted({rank[a] * self.size + rank[b] for p in pieces for a, b in zip(p, p[1:])
+                                       if a in rank and b in rank}), np.int64)
+        # A joined piece is calm if no pair with it ranks before it: then all its places can be joined in one step.
+        self.calm = np.ones(self.size, bool)
+        for part in (self.keys // self.size, self.keys % self.size):
+            self.calm[part[self.merged < part]] = False
+        self.name = hashlib.sha256(b"".join(x.tobytes() for x in (self.keys, self.merged, self.beside))).hexdigest()
 
 
 class TokenCounter:
     """Counts tokens per text; ``known`` holds the counts of pre-tokens seen so far."""
 
-    def __init__(self, vocabulary: PieceVocabulary, most_known: int = 700_000, longest_in_rounds: int = 96):
-        self.v, self.most_known, self.longest = vocabulary, most_known, longest_in_rounds
+    def __init__(self, vocabulary: PieceVocabulary, most_known: int = 700_000):
+        self.v, self.most_known = vocabulary, most_known
         self.known: dict[str, int] = {}
         self.symbols = np.full(0x110000, -1, np.int32)
         self.symbols[list(vocabulary.chars)] = list(vocabulary.chars.values())
@@ -80,10 +88,11 @@ class TokenCounter:
         # A character outside the vocabulary becomes one token for each of its UTF-8 bytes.
         extra = (symbol < 0) * ((codes > 0x7F) * 1 + (codes > 0x7FF) + (codes > 0xFFFF))
         total = np.bincount(row, extra, len(words)).astype(np.int64)
-        for i in np.flatnonzero(sizes > self.longest):
-            total[i] += self.merge_long(symbol[row == i].tolist())
-        use = sizes[row] <= self.longest
-        symbol, row = symbol[use], row[use]
+        word, meets = row, np.zeros(len(symbol), bool)
+        key = symbol[:-1].astype(np.int64) * self.v.size + symbol[1:]
+        near = np.minimum(np.searchsorted(self.v.beside, key), len(self.v.beside) - 1)
+        meets[1:] = (self.v.beside[near] == key) & (symbol[:-1] >= 0) & (symbol[1:] >= 0) & (row[:-1] == row[1:])
+        row, word = np.cumsum(~meets) - 1, word[~meets]
         joins = np.full(len(symbol), NO_PAIR, np.int32)
         inside = np.flatnonzero(row[:-1] == row[1:])
         joins[inside] = self.ranks(symbol[inside], symbol[inside + 1])
@@ -92,9 +101,9 @@ class TokenCounter:
             lengths = np.diff(np.r_[starts, len(row)])
             lowest = np.minimum.reduceat(joins, starts)
             done = lowest == NO_PAIR
-            total[row[starts[done]]] += lengths[done]
+            np.add.at(total, word[row[starts[done]]], lengths[done])
             at = np.flatnonzero((joins == np.repeat(lowest, lengths)) & (joins != NO_PAIR))
-            at = at[np.r_[True, row[at[1:]] != row[at[:-1]]]] if len(at) else at
+            at = self.apart(at, row[at], self.v.calm[joins[at]]) if len(at) else at
             symbol[at] = joins[at]
             stays = np.repeat(~done, lengths)
             stays[at + 1] = False
@@ -106,27 +115,13 @@ class TokenCounter:
             joins[near] = np.where(row[near] == row[near + 1], self.ranks(symbol[near], symbol[near + 1]), NO_PAIR)
         return total
 
-    def merge_long(self, symbol: list[int]) -> int:
-        """The same merges for one very long pre-token, in order of a queue instead of rounds."""
-        after, before = list(range(1, len(symbol) + 1)), list(range(-1, len(symbol) - 1))
-        found = self.ranks(np.array(symbol[:-1]), np.array(symbol[1:])).tolist()
-        queue = [(r, i, symbol[i], symbol[i + 1]) for i, r in enumerate(found) if r != NO_PAIR]
-        heapq.heapify(queue)
-        left = len(symbol)
-        while queue:
-            rank, i, a, b = heapq.heappop(queue)
-            j = after[i]
-            if symbol[i] != a or j >= len(symbol) or symbol[j] != b:
-                continue
-            symbol[i], symbol[j], after[i], left = rank, -2, after[j], left - 1
-            if after[j] < len(symbol):
-                before[after[j]] = i
-            for x, y in ((before[i], i), (i, after[i])):
-                if x >= 0 and y < len(symbol):
-                    r = int(self.ranks(np.array([symbol[x]]), np.array([symbol[y]]))[0])
-                    if r != NO_PAIR:
-                        heapq.heappush(queue, (r, x, symbol[x], symbol[y]))
-        return left
+    @staticmethod
+    def apart(at: np.ndarray, row: np.ndarray, calm: np.ndarray) -> np.ndarray:
+        """The places that can be joined in one step: from the left, every second of those that overlap."""
+        first = np.r_[True, row[1:] != row[:-1]]
+        run = np.r_[True, (at[1:] != at[:-1] + 1) | first[1:]]
+        number = np.arange(len(at)) - np.flatnonzero(run)[np.cumsum(run) - 1]
+        return at[first | (calm & (number % 2 == 0))]
 
 
 def count_tokens(docs: DataFrame, model_file: str, limit: int = 4096) -> DataFrame:
@@ -145,16 +140,15 @@ def count_tokens(docs: DataFrame, model_file: str, limit: int = 4096) -> DataFra
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
-_COUNTERS: dict[bytes, TokenCounter] = {}
+_COUNTERS: dict[str, TokenCounter] = {}
 
 
 def _counter(vocabulary: PieceVocabulary) -> TokenCounter:
     """The worker's counter for a vocabulary, so tasks that share a worker share its pre-tokens."""
-    key = vocabulary.keys.tobytes()[:4096] + vocabulary.merged.tobytes()[:4096]
-    if key not in _COUNTERS:
+    if vocabulary.name not in _COUNTERS:
         _COUNTERS.clear()
-        _COUNTERS[key] = TokenCounter(vocabulary)
-    return _COUNTERS[key]
+        _COUNTERS[vocabulary.name] = TokenCounter(vocabulary)
+    return _COUNTERS[vocabulary.name]
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,10 @@ from tripstar.llm.packing import cut_documents, pack
 from tripstar.llm.text import read_documents, stored
 
 
+# Shorter benchmark items are everyday phrases; to hold one doesn't make a document a copy of the benchmark.
+SHORTEST_PASSAGE = 5
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts without a recognisable language. Without any labelled language, nothing is dropped."""
     model = learn_languages(docs, docs.select("doc_id", F.col("lang").alias("label")))
@@ -48,8 +52,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    found = find_overlaps(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).select("doc_id", "_row").distinct()
+    """Drop documents that hold a benchmark passage of five words or more."""
+    overlaps = find_overlaps(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    found = overlaps.where(F.col("n_item_words") >= SHORTEST_PASSAGE).select("doc_id", "_row").distinct()
     return _met(_known_rows(docs), found, "leftanti").select("_doc.*")
 
 

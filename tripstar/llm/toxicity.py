@@ -140,10 +140,15 @@ class ToxicityModel:
 
 
 def best_cut(scores: np.ndarray, positive: np.ndarray) -> float:
-    """The cut with the fewest mistakes, in the middle of the gap it lies in."""
+    """The cut with the fewest mistakes, as shares of either class, in the middle of the gap it lies in.
+
+    Training rows are drawn evenly from both labels as far as there are enough,
+    so how many there are of each says nothing about what a mistake costs.
+    """
     order = np.argsort(scores)
     ranked = scores[order]
-    mistakes = np.r_[0, np.cumsum(positive[order])] + np.r_[np.cumsum(~positive[order][::-1])[::-1], 0]
+    missed, alarms = np.r_[0, np.cumsum(positive[order])], np.r_[np.cumsum(~positive[order][::-1])[::-1], 0]
+    mistakes = missed / max(1, missed[-1]) + alarms / max(1, alarms[0])
     edges = np.r_[ranked[0] - 1e-3, (ranked[1:] + ranked[:-1]) / 2, ranked[-1] + 1e-3]
     return float(edges[int(mistakes.argmin())])
 

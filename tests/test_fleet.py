@@ -1,6 +1,7 @@
 """Fleet reports, the charge statement and the choice of required columns."""
 
 import datetime as dt
+import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 
@@ -47,6 +48,19 @@ def test_dwell_gaps_match_a_search_of_sorted_pickups(spark, sf0001):
     assert got == want
 
 
+def test_dwell_gaps_go_through_a_busy_zone_once(spark):
+    # 60,000 trips made up for the test, all in one zone on one day: a pickup each second, a drop-off half a minute later.
+    start = F.lit("2024-05-01 00:00:00").cast("timestamp_ntz")
+    trips = spark.range(60_000).select(
+        F.lit(1).alias("pu_location_id"), F.lit(1).alias("do_location_id"),
+        *((start + F.make_dt_interval(secs=F.col("id") + after)).alias(c) for c, after in (("pickup_time", 0), ("dropoff_time", 30))))
+    gaps = fleet.zone_dwell_gaps(trips)
+    assert tuple(gaps.first()) == (1, 60_000, 59_970, 0, 0, 0, 0)
+    # A frame up to the end of its partition is built anew for each row.
+    frames = re.findall(r"specifiedwindowframe\(rowframe, ([^,]*), unboundedfollowing", gaps._jdf.queryExecution().toString().lower())
+    assert all(begin.startswith("unboundedpreceding") for begin in frames)
+
+
 def test_charge_statement_adds_up(spark, odd):
     distinct = Counter(r[0] for r in spark.read.parquet(f"{odd}/trip_records.parquet").select("file_month", "record_id").distinct().collect())
     revenue = {r[0]: r[1] for r in reports.trip_summary_by_month(spark, odd).select("year_month", "total_revenue").collect()}

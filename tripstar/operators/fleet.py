@@ -52,8 +52,9 @@ def zone_dwell_gaps(trips: DataFrame) -> DataFrame:
     moments = (events.groupBy("location_id", "moment")
                .agg(F.min("pickup").alias("pickup"), F.sum("dropoffs").alias("dropoffs"))
                .withColumn("day", F.to_date("moment")))
-    onwards = Window.partitionBy("location_id", "day").orderBy("moment").rowsBetween(0, Window.unboundedFollowing)
-    later = Window.partitionBy("location_id").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    # Windows run from the latest moment back: a frame that only grows takes one step a row.
+    onwards = Window.partitionBy("location_id", "day").orderBy(F.desc("moment")).rowsBetween(Window.unboundedPreceding, 0)
+    later = Window.partitionBy("location_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     days = (moments.groupBy("location_id", "day").agg(F.min("pickup").alias("first"))
             .select("location_id", "day", F.min("first").over(later).alias("later")))
     gaps = (moments.withColumn("next", F.min("pickup").over(onwards)).where("dropoffs > 0")

@@ -107,3 +107,17 @@ def test_streamed_star_schema_survives_a_stop_after_its_members(spark, sf0001, p
     assert checked.where("equal").count() == len(months)
     for table, keys in zip(members, (["time_id"], ["location_id", "geo_hash"])):
         assert table.count() == table.select(*keys).distinct().count()
+
+
+STREAMS = {
+    "late_row_quarantine": lambda spark, p, boxes, lookup: streams.late_row_quarantine(spark, p, f"{p.sink}-main"),
+}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_delivery_in_many_part_files_is_one_batch(spark, sf0001, paths, name):
+    trips = tables.read_trips(spark, sf0001)
+    month = tables.earliest_file_month(trips)
+    trips.where(F.col("file_month") == month).repartition(5).write.parquet(f"{paths.landing}/{month}")
+    STREAMS[name](spark, paths, tables.read_zone_boxes(spark, sf0001), tables.read_zone_lookup(spark, sf0001))
+    assert spark.read.text(f"{paths.checkpoint}/commits").select(F.input_file_name()).distinct().count() == 1

@@ -18,7 +18,7 @@ STREAMED_FACT = ("record_id bigint, start_time_id string, start_location_id int,
 
 
 def load_star_schema(spark: SparkSession, paths: StreamPaths, boxes: DataFrame, lookup: DataFrame, lake: loads.Lake,
-                     files_per_batch: int = 1) -> DataFrame:
+                     files_per_batch: int | None = None) -> DataFrame:
     """Load the trips that landed since the last run; return all fact rows so far.
 
     Each batch first stores the time and location members that the warehouse

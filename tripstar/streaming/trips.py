@@ -22,6 +22,9 @@ from tripstar.operators.sessions import activity_sessions
 from tripstar.operators.zones import zone_boroughs
 from tripstar.streaming.sinks import KeyedTotals, read_batches, write_batch
 
+# A batch takes files up to this many bytes, at least one. A batch has fixed costs of seconds, whatever it holds.
+BATCH_BYTES = 1 << 30
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -40,16 +43,20 @@ def _use_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def trip_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def trip_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """The landing folder as a stream of trip rows, with the schema the files carry.
 
     Each monthly delivery lands as its own folder, ``<landing>/<yyyy-MM>/``.
     The schema joins those of all files already landed, so columns that only
     some months have pass through. ``_source_file`` names the file each row came from.
+
+    A delivery may come as any number of part files, so batches are cut by
+    their bytes; ``files_per_batch`` cuts them by a number of files instead.
     """
     pattern = f"{landing.rstrip('/')}/*"
     schema = spark.read.option("mergeSchema", "true").parquet(pattern).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return (spark.readStream.schema(schema).option(*limit)
             .parquet(pattern).withColumn("_source_file", F.col("_metadata.file_path")))
 
 
@@ -59,7 +66,7 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def land_trip_files(spark: SparkSession, paths: StreamPaths, files_per_batch: int = 1) -> DataFrame:
+def land_trip_files(spark: SparkSession, paths: StreamPaths, files_per_batch: int | None = None) -> DataFrame:
     """Append each landed monthly file once to the raw layer, stamped with its month.
 
     The month label is the file's own and the load time is the batch's; Spark's file sink commits each batch exactly once.
@@ -81,7 +88,7 @@ def distinct_records(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["record_id"])
 
 
-def dedup_trips(spark: SparkSession, paths: StreamPaths, files_per_batch: int = 1) -> DataFrame:
+def dedup_trips(spark: SparkSession, paths: StreamPaths, files_per_batch: int | None = None) -> DataFrame:
     """Stream each delivered record downstream once; return the sink's rows."""
     stream = distinct_records(trip_stream(spark, paths.landing, files_per_batch)).drop("_source_file")
     query = (stream.writeStream.format("parquet").option("checkpointLocation", paths.checkpoint)
@@ -101,7 +108,7 @@ def clean_stream(stream: DataFrame, boxes: DataFrame) -> DataFrame:
 
 
 def clean_trips_stream(spark: SparkSession, paths: StreamPaths, boxes: DataFrame,
-                       files_per_batch: int = 1) -> DataFrame:
+                       files_per_batch: int | None = None) -> DataFrame:
     """Append clean trips to a staging sink as files land; return the sink's rows."""
     clean = clean_stream(trip_stream(spark, paths.landing, files_per_batch), boxes)
     query = (clean.writeStream.format("parquet").option("checkpointLocation", paths.checkpoint)
@@ -111,7 +118,7 @@ def clean_trips_stream(spark: SparkSession, paths: StreamPaths, boxes: DataFrame
 
 
 def _keyed_stream(spark: SparkSession, paths: StreamPaths, boxes: DataFrame, totals: KeyedTotals,
-                  partials, files_per_batch: int) -> None:
+                  partials, files_per_batch: int | None) -> None:
     clean = clean_stream(trip_stream(spark, paths.landing, files_per_batch), boxes)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -123,7 +130,7 @@ def _keyed_stream(spark: SparkSession, paths: StreamPaths, boxes: DataFrame, tot
 
 
 def zone_hourly_pickups(spark: SparkSession, paths: StreamPaths, boxes: DataFrame,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     """Clean pickups and revenue per zone in one-hour windows, late rows included."""
     totals = KeyedTotals(paths.sink, ["window_start", "pu_location_id"], ["trips", "revenue"], ["window_end"],
                          "window_month")
@@ -141,7 +148,7 @@ def zone_hourly_pickups(spark: SparkSession, paths: StreamPaths, boxes: DataFram
 
 
 def sliding_borough_revenue(spark: SparkSession, paths: StreamPaths, boxes: DataFrame, lookup: DataFrame,
-                            files_per_batch: int = 1) -> DataFrame:
+                            files_per_batch: int | None = None) -> DataFrame:
     """Trips and revenue per pickup borough in 15-minute windows every 5 minutes."""
     totals = KeyedTotals(paths.sink, ["window_start", "start_borough"], ["trips", "revenue"], ["window_end"],
                          "window_month")
@@ -162,7 +169,7 @@ def sliding_borough_revenue(spark: SparkSession, paths: StreamPaths, boxes: Data
 
 
 def upsert_zone_month_totals(spark: SparkSession, paths: StreamPaths, boxes: DataFrame,
-                             files_per_batch: int = 1) -> DataFrame:
+                             files_per_batch: int | None = None) -> DataFrame:
     """Keyed trips, revenue and latest pickup per (month, pickup zone), upserted per batch."""
     totals = KeyedTotals(paths.sink, ["year_month", "pu_location_id"], ["trips", "revenue"], ["last_pickup"],
                          "year_month")
@@ -177,7 +184,7 @@ def upsert_zone_month_totals(spark: SparkSession, paths: StreamPaths, boxes: Dat
 
 
 def daily_top_routes(spark: SparkSession, paths: StreamPaths, boxes: DataFrame, lookup: DataFrame,
-                     k: int = 3, files_per_batch: int = 1) -> DataFrame:
+                     k: int = 3, files_per_batch: int | None = None) -> DataFrame:
     """Route counts per pickup day kept as keyed totals; the top k per day on read."""
     totals = KeyedTotals(paths.sink, ["pickup_date", "start_borough", "end_borough"], ["trips"], [],
                          "pickup_month")
@@ -200,7 +207,7 @@ def daily_top_routes(spark: SparkSession, paths: StreamPaths, boxes: DataFrame,
 
 
 def late_row_quarantine(spark: SparkSession, paths: StreamPaths, main_sink: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     """Copy out-of-month records to a side sink while every record goes on downstream."""
     stream = distinct_records(trip_stream(spark, paths.landing, files_per_batch)).drop("_source_file")
     side_schema = "record_id bigint, file_month string, pickup_time timestamp_ntz, reason string"
@@ -225,7 +232,7 @@ def late_row_quarantine(spark: SparkSession, paths: StreamPaths, main_sink: str,
 
 
 def zone_activity_sessions(spark: SparkSession, paths: StreamPaths, boxes: DataFrame, gap_minutes: int = 30,
-                           files_per_batch: int = 1) -> DataFrame:
+                           files_per_batch: int | None = None) -> DataFrame:
     """Bursts of clean pickups per zone separated by quiet gaps, late rows included.
 
     Each batch appends its clean pickups (idempotently, by batch id); sessions

@@ -80,3 +80,18 @@ def test_wide_table_has_every_trip_once_with_its_members(spark, sf0001):
         map(tuple, clean.groupBy("year_month", F.hour("pickup_time").alias("hour")).count().collect()))
     upkeep.flatten_months(spark, lake, ["2024-03"])
     assert sorted(map(tuple, wide.sparkSession.table(lake.table("trips_wide")).groupBy("year_month").agg(*per_month).collect())) == want
+
+
+def test_wide_months_are_joined_with_the_dimensions_together(spark, sf0001, monkeypatch):
+    lake = loads.new_lake(spark, "test-upkeep")
+    lake.geo_key = "zone"
+    loads.load_history(spark, sf0001, lake)
+    write, plans = upkeep.warehouse.overwrite_month, []
+
+    def noted(df, *where):
+        plans.append(df._jdf.queryExecution().toString())
+        write(df, *where)
+
+    monkeypatch.setattr(upkeep.warehouse, "overwrite_month", noted)
+    upkeep.flatten_months(spark, lake)
+    assert plans and not any("Join" in plan for plan in plans)

@@ -111,6 +111,7 @@ def test_streamed_star_schema_survives_a_stop_after_its_members(spark, sf0001, p
 
 STREAMS = {
     "late_row_quarantine": lambda spark, p, boxes, lookup: streams.late_row_quarantine(spark, p, f"{p.sink}-main"),
+    "daily_top_routes": lambda spark, p, boxes, lookup: streams.daily_top_routes(spark, p, boxes, lookup),
 }
 
 

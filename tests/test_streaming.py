@@ -114,6 +114,7 @@ STREAMS = {
     "daily_top_routes": lambda spark, p, boxes, lookup: streams.daily_top_routes(spark, p, boxes, lookup),
     "load_star_schema": lambda spark, p, boxes, lookup: streamed_star.load_star_schema(
         spark, p, boxes, lookup, loads.new_lake(spark, "test-stream")),
+    "upsert_zone_month_totals": lambda spark, p, boxes, lookup: streams.upsert_zone_month_totals(spark, p, boxes),
 }
 
 

@@ -115,6 +115,7 @@ STREAMS = {
     "load_star_schema": lambda spark, p, boxes, lookup: streamed_star.load_star_schema(
         spark, p, boxes, lookup, loads.new_lake(spark, "test-stream")),
     "upsert_zone_month_totals": lambda spark, p, boxes, lookup: streams.upsert_zone_month_totals(spark, p, boxes),
+    "zone_hourly_pickups": lambda spark, p, boxes, lookup: streams.zone_hourly_pickups(spark, p, boxes),
 }
 
 

@@ -117,6 +117,7 @@ STREAMS = {
     "upsert_zone_month_totals": lambda spark, p, boxes, lookup: streams.upsert_zone_month_totals(spark, p, boxes),
     "zone_hourly_pickups": lambda spark, p, boxes, lookup: streams.zone_hourly_pickups(spark, p, boxes),
     "clean_trips": lambda spark, p, boxes, lookup: streams.clean_trips_stream(spark, p, boxes),
+    "zone_activity_sessions": lambda spark, p, boxes, lookup: streams.zone_activity_sessions(spark, p, boxes),
 }
 
 

@@ -118,6 +118,7 @@ STREAMS = {
     "zone_hourly_pickups": lambda spark, p, boxes, lookup: streams.zone_hourly_pickups(spark, p, boxes),
     "clean_trips": lambda spark, p, boxes, lookup: streams.clean_trips_stream(spark, p, boxes),
     "zone_activity_sessions": lambda spark, p, boxes, lookup: streams.zone_activity_sessions(spark, p, boxes),
+    "dedup_trips": lambda spark, p, boxes, lookup: streams.dedup_trips(spark, p),
 }
 
 

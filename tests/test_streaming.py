@@ -119,6 +119,7 @@ STREAMS = {
     "clean_trips": lambda spark, p, boxes, lookup: streams.clean_trips_stream(spark, p, boxes),
     "zone_activity_sessions": lambda spark, p, boxes, lookup: streams.zone_activity_sessions(spark, p, boxes),
     "dedup_trips": lambda spark, p, boxes, lookup: streams.dedup_trips(spark, p),
+    "land_trip_files": lambda spark, p, boxes, lookup: streams.land_trip_files(spark, p),
 }
 
 

@@ -112,6 +112,7 @@ def test_streamed_star_schema_survives_a_stop_after_its_members(spark, sf0001, p
 STREAMS = {
     "late_row_quarantine": lambda spark, p, boxes, lookup: streams.late_row_quarantine(spark, p, f"{p.sink}-main"),
     "daily_top_routes": lambda spark, p, boxes, lookup: streams.daily_top_routes(spark, p, boxes, lookup),
+    "sliding_borough_revenue": lambda spark, p, boxes, lookup: streams.sliding_borough_revenue(spark, p, boxes, lookup),
     "load_star_schema": lambda spark, p, boxes, lookup: streamed_star.load_star_schema(
         spark, p, boxes, lookup, loads.new_lake(spark, "test-stream")),
     "upsert_zone_month_totals": lambda spark, p, boxes, lookup: streams.upsert_zone_month_totals(spark, p, boxes),

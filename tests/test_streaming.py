@@ -1,5 +1,7 @@
 """Streaming jobs end in the same state as the batch operators, across restarts."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,3 +133,17 @@ def test_a_delivery_in_many_part_files_is_one_batch(spark, sf0001, paths, name):
     trips.where(F.col("file_month") == month).repartition(5).write.parquet(f"{paths.landing}/{month}")
     STREAMS[name](spark, paths, tables.read_zone_boxes(spark, sf0001), tables.read_zone_lookup(spark, sf0001))
     assert spark.read.text(f"{paths.checkpoint}/commits").select(F.input_file_name()).distinct().count() == 1
+
+
+@pytest.mark.parametrize("name", [n for n in STREAMS if n != "land_trip_files"])
+def test_records_seen_before_are_looked_up_in_the_sink(spark, sf0001, paths, name):
+    trips = tables.read_trips(spark, sf0001)
+    first, second = tables.file_months(trips)[:2]
+    boxes, lookup = tables.read_zone_boxes(spark, sf0001), tables.read_zone_lookup(spark, sf0001)
+    _land(spark, sf0001, paths.landing, [first, second])
+    once = STREAMS[name](spark, paths, boxes, lookup).collect()
+    # A made-up re-delivery: the first month's file lands again under another name.
+    trips.where(F.col("file_month") == first).coalesce(1).write.parquet(f"{paths.landing}/{first}-again")
+    again = STREAMS[name](spark, paths, boxes, lookup).collect()
+    assert sorted(again, key=repr) == sorted(once, key=repr)
+    assert not Path(paths.checkpoint.removeprefix("file:"), "state").exists()

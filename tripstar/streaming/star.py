@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tripstar.operators import features, star
 from tripstar.plans import loads
+from tripstar.session import saved
 from tripstar.sources import warehouse
-from tripstar.streaming.sinks import read_batches, write_batch
-from tripstar.streaming.trips import StreamPaths, clean_stream, trip_stream
+from tripstar.streaming.sinks import new_records, read_batches, write_batch
+from tripstar.streaming.trips import StreamPaths, clean_stream, run_batches, trip_stream
 
 # A trip's place in its month isn't known before the month is complete, so rows go by their record.
 STREAMED_FACT = ("record_id bigint, start_time_id string, start_location_id int, end_location_id int, payment_id int, "
@@ -31,15 +32,12 @@ def load_star_schema(spark: SparkSession, paths: StreamPaths, boxes: DataFrame,
     warehouse.replace_table(star.build_dim_payment(spark), lake.table("dim_payment"), lake.folder("dim_payment"))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        measured = features.add_distance_km(features.add_duration(batch)).withColumn("trip_id", F.col("record_id"))
-        staged = star.project_staging(features.add_zone_tokens(measured)).persist()
+        new = new_records(batch, paths.sink, batch_id)
+        measured = features.add_distance_km(features.add_duration(new)).withColumn("trip_id", F.col("record_id"))
+        staged = saved(star.project_staging(features.add_zone_tokens(measured)), "staged-trips")
         loads.append_members(batch.sparkSession, lake, staged, lookup)
         fact = star.build_fact_trip(staged).withColumnRenamed("trip_id", "record_id")
         write_batch(fact, paths.sink, batch_id, ("year_month",))
-        staged.unpersist()
 
-    clean = clean_stream(trip_stream(spark, paths.landing, files_per_batch), boxes)
-    query = (clean.writeStream.foreachBatch(load).option("checkpointLocation", paths.checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_batches(clean_stream(trip_stream(spark, paths.landing, files_per_batch), boxes), paths, load)
     return read_batches(spark, paths.sink, STREAMED_FACT)

@@ -3,13 +3,14 @@
 Every job reads the landing folder as a file stream, so each new file is
 picked up once; progress and state live in the job's checkpoint folder, so a
 restart continues from the last committed batch. Re-deliveries (a record id
-seen before) are dropped with ``dropDuplicates`` on ``record_id``, whose state
-keeps every id however late a copy comes; for very long streams that state
-belongs in the RocksDB state store, which the jobs select when it is not set.
+seen before) are dropped however late they come: each batch stores its new
+records under their month, and a later one looks its own up among them. So no
+stream keeps state besides its sinks, which hold any number of records.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,12 +21,13 @@ from tripstar.operators import cleaning
 from tripstar.operators.cleaning import PICKUP
 from tripstar.operators.sessions import activity_sessions
 from tripstar.operators.zones import zone_boroughs
-from tripstar.streaming.sinks import KeyedTotals, read_batches, write_batch
+from tripstar.streaming.sinks import KeyedTotals, read_batches, store_records, write_batch
 
 # A batch takes files up to this many bytes, at least one. A batch has fixed costs of seconds, whatever it holds.
 BATCH_BYTES = 1 << 30
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# What the keyed totals are made of.
+TOTALLED_COLUMNS = ["record_id", "year_month", "pickup_time", "pu_location_id", "do_location_id", "total_amount"]
 
 
 @dataclass
@@ -37,12 +39,6 @@ class StreamPaths:
     checkpoint: str
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if not spark.conf.get(key, None):
-        spark.conf.set(key, ROCKSDB)
-
-
 def trip_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """The landing folder as a stream of trip rows, with the schema the files carry.
 
@@ -66,6 +62,12 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def run_batches(stream: DataFrame, paths: StreamPaths, load: Callable[[DataFrame, int], None]) -> None:
+    """Pass all that landed since the last run to ``load``, batch by batch."""
+    _run(stream.writeStream.foreachBatch(load).option("checkpointLocation", paths.checkpoint)
+         .trigger(availableNow=True).start())
+
+
 def land_trip_files(spark: SparkSession, paths: StreamPaths, files_per_batch: int | None = None) -> DataFrame:
     """Append each landed monthly file once to the raw layer, stamped with its month.
 
@@ -82,51 +84,46 @@ def land_trip_files(spark: SparkSession, paths: StreamPaths, files_per_batch: in
     return spark.read.option("mergeSchema", "true").parquet(paths.sink)
 
 
-def distinct_records(stream: DataFrame) -> DataFrame:
-    """Pass each record id once, however late or often it is delivered again."""
-    _use_rocksdb(stream.sparkSession)
-    return stream.dropDuplicates(["record_id"])
-
-
 def dedup_trips(spark: SparkSession, paths: StreamPaths, files_per_batch: int | None = None) -> DataFrame:
     """Stream each delivered record downstream once; return the sink's rows."""
-    stream = distinct_records(trip_stream(spark, paths.landing, files_per_batch)).drop("_source_file")
-    query = (stream.writeStream.format("parquet").option("checkpointLocation", paths.checkpoint)
-             .trigger(availableNow=True).start(paths.sink))
-    _run(query)
-    return spark.read.parquet(paths.sink)
+    stream = trip_stream(spark, paths.landing, files_per_batch).drop("_source_file")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        store_records(batch, paths.sink, batch_id, "file_month")
+
+    run_batches(stream, paths, store)
+    return read_batches(spark, paths.sink, stream.schema)
 
 
 def clean_stream(stream: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Cleaning rules applied, re-deliveries dropped, rows shaped as clean trips.
+    """Cleaning rules applied, rows shaped as clean trips; re-deliveries are still among them.
 
     The zone-box check is a stream-static semi join against a table bounded
-    by the number of zones. Rejected rows never enter the state of seen ids.
+    by the number of zones.
     """
-    rows = cleaning.keep_clean_rows(cleaning.normalize_types(stream), boxes)
-    return cleaning.project_clean(distinct_records(rows))
+    return cleaning.project_clean(cleaning.keep_clean_rows(cleaning.normalize_types(stream), boxes))
 
 
 def clean_trips_stream(spark: SparkSession, paths: StreamPaths, boxes: DataFrame,
                        files_per_batch: int | None = None) -> DataFrame:
     """Append clean trips to a staging sink as files land; return the sink's rows."""
     clean = clean_stream(trip_stream(spark, paths.landing, files_per_batch), boxes)
-    query = (clean.writeStream.format("parquet").option("checkpointLocation", paths.checkpoint)
-             .partitionBy("year_month").trigger(availableNow=True).start(paths.sink))
-    _run(query)
-    return spark.read.parquet(paths.sink).select(*cleaning.CLEAN_COLUMNS)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        store_records(batch, paths.sink, batch_id)
+
+    run_batches(clean, paths, store)
+    return read_batches(spark, paths.sink, clean.schema)
 
 
 def _keyed_stream(spark: SparkSession, paths: StreamPaths, boxes: DataFrame, totals: KeyedTotals,
                   partials, files_per_batch: int | None) -> None:
-    clean = clean_stream(trip_stream(spark, paths.landing, files_per_batch), boxes)
+    clean = clean_stream(trip_stream(spark, paths.landing, files_per_batch), boxes).select(*TOTALLED_COLUMNS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        totals.merge(partials(batch), batch_id)
+        totals.merge(partials(store_records(batch, f"{paths.sink}-records", batch_id)), batch_id)
 
-    query = (clean.writeStream.foreachBatch(merge).option("checkpointLocation", paths.checkpoint)
-             .trigger(availableNow=True).start())
-    _run(query)
+    run_batches(clean, paths, merge)
 
 
 def zone_hourly_pickups(spark: SparkSession, paths: StreamPaths, boxes: DataFrame,
@@ -209,25 +206,21 @@ def daily_top_routes(spark: SparkSession, paths: StreamPaths, boxes: DataFrame,
 def late_row_quarantine(spark: SparkSession, paths: StreamPaths, main_sink: str,
                         files_per_batch: int | None = None) -> DataFrame:
     """Copy out-of-month records to a side sink while every record goes on downstream."""
-    stream = distinct_records(trip_stream(spark, paths.landing, files_per_batch)).drop("_source_file")
+    stream = trip_stream(spark, paths.landing, files_per_batch).drop("_source_file")
     side_schema = "record_id bigint, file_month string, pickup_time timestamp_ntz, reason string"
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch(batch, main_sink, batch_id)
+        records = store_records(batch, main_sink, batch_id, "file_month")
         start = F.to_timestamp_ntz(F.concat(F.col("file_month"), F.lit("-01 00:00:00")))
         nxt = F.add_months(start, 1).cast("timestamp_ntz")
         reason = (F.when(F.col(PICKUP) < start, F.lit("before_month"))
                    .when(F.col(PICKUP) >= nxt, F.lit("after_month")))
-        late = (batch.where(F.col(PICKUP).isNotNull())
+        late = (records.where(F.col(PICKUP).isNotNull())
                 .select("record_id", "file_month", F.col(PICKUP).alias("pickup_time"), reason.alias("reason"))
                 .where(F.col("reason").isNotNull()))
         write_batch(late, paths.sink, batch_id)
-        batch.unpersist()
 
-    query = (stream.writeStream.foreachBatch(route).option("checkpointLocation", paths.checkpoint)
-             .trigger(availableNow=True).start())
-    _run(query)
+    run_batches(stream, paths, route)
     return read_batches(spark, paths.sink, side_schema)
 
 
@@ -240,14 +233,11 @@ def zone_activity_sessions(spark: SparkSession, paths: StreamPaths, boxes: DataF
     sessions exactly as if it had arrived in time order.
     """
     clean = clean_stream(trip_stream(spark, paths.landing, files_per_batch), boxes)
+    pickups = clean.select("record_id", "year_month", "pu_location_id", "pickup_time")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("pu_location_id", "pickup_time"), paths.sink, batch_id)
-
-    query = (clean.writeStream.foreachBatch(store).option("checkpointLocation", paths.checkpoint)
-             .trigger(availableNow=True).start())
-    _run(query)
-    pickups = read_batches(spark, paths.sink, "pu_location_id int, pickup_time timestamp_ntz")
-    return activity_sessions(pickups, "pu_location_id", "pickup_time", gap_minutes)
-
+        store_records(batch, paths.sink, batch_id)
 
+    run_batches(pickups, paths, store)
+    stored = read_batches(spark, paths.sink, "pu_location_id int, pickup_time timestamp_ntz")
+    return activity_sessions(stored, "pu_location_id", "pickup_time", gap_minutes)

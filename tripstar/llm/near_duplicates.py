@@ -24,7 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripstar.llm.components import connected_components
-from tripstar.llm.text import WordHashes, map_behind_leads, map_texts, mix, read_documents, shingles, stored, words_of
+from tripstar.llm.text import (
+    map_behind_leads, map_texts, mix, read_documents, shingles, stored, word_hashes, words_of,
+)
 
 ROWS = 5
 MISSED = 1e-5
@@ -66,12 +68,12 @@ def sign(docs: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
     bands = bands_for(similarity)
 
     def start():
-        hashes, signer = WordHashes(), CirculantMinHash(bands)
+        signer = CirculantMinHash(bands)
 
         def work(texts: list[str | None]) -> list[list]:
             out: list[list] = [[], [], []]
             for text in texts:
-                found = shingles(hashes.of(words_of(text)), shingle_words)
+                found = shingles(word_hashes(words_of(text)), shingle_words)
                 out[0].append(len(found))
                 out[1].append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
                 out[2].append(signer.keys(found) if len(found) else None)
@@ -87,12 +89,10 @@ def confirm(pairs: DataFrame, texts: DataFrame, similarity: float, shingle_words
     percent = round(100 * similarity)
 
     def start():
-        hashes = WordHashes()
-
         def work(lead: str, a: list[int], b: list[int], others: list[str]) -> list[list]:
-            own, out = shingles(hashes.of(words_of(lead)), shingle_words), []
+            own, out = shingles(word_hashes(words_of(lead)), shingle_words), []
             for i, text in enumerate(others):
-                found = shingles(hashes.of(words_of(text)), shingle_words)
+                found = shingles(word_hashes(words_of(text)), shingle_words)
                 both = len(np.intersect1d(own, found, assume_unique=True))
                 if 100 * both >= percent * (len(own) + len(found) - both):
                     out.append(i)
@@ -121,8 +121,7 @@ def _stars(keys: DataFrame) -> DataFrame:
 def common_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
     """Per node of texts (node, text), how many of its shingles any other node has too: node, n_common."""
     def start():
-        hashes = WordHashes()
-        return lambda texts: [[shingles(hashes.of(words_of(t)), shingle_words).view(np.int64) for t in texts]]
+        return lambda texts: [[shingles(word_hashes(words_of(t)), shingle_words).view(np.int64) for t in texts]]
 
     each = map_texts(texts, ["text"], "found array<long>", start, ["node"])
     alone = (each.select("node", F.explode("found").alias("shingle"))

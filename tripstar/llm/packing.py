@@ -17,11 +17,12 @@ from dataclasses import dataclass
 from itertools import chain, islice
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripstar.llm.text import map_texts, read_documents, stored
+from tripstar.llm.text import kept_helper, map_texts, read_documents, stored
 
 ROWS_PER_GROUP = 50_000
 
@@ -115,18 +116,6 @@ class WordEncoder:
         return out
 
 
-_ENCODERS: dict[tuple[int, int], WordEncoder] = {}
-
-
-def _encoder(definition: str, end_id: int) -> WordEncoder:
-    """The worker's encoder, kept between tasks."""
-    key = (hash(definition), end_id)
-    if key not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[key] = WordEncoder(definition, end_id)
-    return _ENCODERS[key]
-
-
 def cut_documents(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, end_id: int = 0) -> DataFrame:
     """Token pieces of documents: doc_id, piece, start, length and tokens (unsigned 32-bit little-endian).
 
@@ -138,7 +127,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048,
         definition = file.read()
 
     def start():
-        encoder = _encoder(definition, end_id)
+        encoder = kept_helper((WordEncoder, hash(definition), end_id), lambda: WordEncoder(definition, end_id))
         return lambda texts: [encoder.encode(texts)]
 
     whole = map_texts(docs.select("doc_id", "text"), ["text"], "ids binary", start, ["doc_id"])
@@ -316,7 +305,9 @@ def pack(pieces: DataFrame, max_tokens: int = 2048) -> DataFrame:
             used[length] += filling.times
             offset += length
         sequence += filling.times
-    plan = spark.createDataFrame(slots, "length long, _from long, _to long, _shift long, offset long")
+    names = ["length", "_from", "_to", "_shift", "offset"]
+    plan = spark.createDataFrame(pa.Table.from_pylist(
+        [dict(zip(names, slot)) for slot in slots], pa.schema([(name, pa.int64()) for name in names])))
 
     # Number the pieces of each length: within groups of bounded size, then with the sizes of the groups before.
     groups = 1 + sum(lengths.values()) // ROWS_PER_GROUP

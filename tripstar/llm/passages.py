@@ -23,7 +23,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.llm.text import WordHashes, map_texts, mix, read_documents, stored
+from tripstar.llm.text import map_texts, mix, read_documents, stored, word_hashes
 
 ANCHOR_WORDS = 12
 _FACTOR = 0x9E3779B97F4A7C15
@@ -79,12 +79,10 @@ def words_as_written(text: str | None) -> list[bytes]:
 def find_anchors(docs: DataFrame, length: int) -> DataFrame:
     """All anchors with their contexts: doc_id, _row, first, last, anchor and context."""
     def start():
-        hashes = WordHashes()
-
         def work(texts: list[str | None]) -> list[list[Any]]:
             out: list[list[Any]] = [[], [], [], []]
             for text in texts:
-                seeds = Seeds(hashes.of(words_as_written(text)), length)
+                seeds = Seeds(word_hashes(words_as_written(text)), length)
                 for column, found in zip(out, (seeds.first, seeds.last, seeds.anchor.view(np.int64),
                                                seeds.contexts().view(np.int64) if len(seeds.anchor) else seeds.first)):
                     column.append(found)
@@ -106,12 +104,10 @@ def extend_anchors(contexts: DataFrame, docs: DataFrame, length: int) -> DataFra
     texts = docs.join(places.hint("merge"), _text_key(docs, places)).select(docs["*"], "places")
 
     def start():
-        hashes = WordHashes()
-
         def work(texts: list[str], places: list[list[dict[str, Any]]]) -> list[list[Any]]:
             out: list[list[Any]] = [[], [], [], []]
             for text, found in zip(texts, places):
-                stretches = run_hashes(hashes.of(words_as_written(text)), length).view(np.int64)
+                stretches = run_hashes(word_hashes(words_as_written(text)), length).view(np.int64)
                 starts = np.concatenate([np.arange(p["first"], p["last"] + 1) for p in found])
                 sizes = [p["last"] - p["first"] + 1 for p in found]
                 for column, values in zip(out, (np.repeat([p["anchor"] for p in found], sizes),
